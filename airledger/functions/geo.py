@@ -18,34 +18,28 @@ def round_binary(col, scale: int = config.COORD_DECIMALS) -> Column:
     """Round a double to ``scale`` decimals, judged on its exact binary value.
 
     Spark's ``bround`` rounds the shortest decimal text of a double. That agrees with
-    rounding the exact binary value except when the text is itself a tie (``39.099995``):
-    then the binary value lies just above or below the tie, and that side decides. The
-    side is read exactly from the hexadecimal form (``%a``) of the double: with
-    ``|x| = M * 2**(e - 52)`` and the tie ``D / (2 * 10**scale)``, ``|x|`` is above the tie
-    when ``M * 2 * 10**scale > D * 2**(52 - e)``, compared in 38-digit decimals.
+    rounding the exact binary value except when the text is itself a tie, such as
+    ``39.099995``: the binary value then lies just above or below the tie, and that side
+    decides. The side is the sign of ``|x| * 2 * 10**scale - D`` for the odd integer ``D``
+    next to the product, computed exactly with Dekker's error-free product in doubles.
     """
     c = _c(col)
-    text = c.try_cast("decimal(38,18)").cast("string")
-    tie = text.rlike(r"^-?[0-9]+\.[0-9]{%d}50*$" % scale)
-    digits = F.regexp_replace(F.regexp_extract(text, r"^-?([0-9]+\.[0-9]{%d})" % scale, 1), r"\.", "")
-    units = digits.cast("long")  # |x| truncated to ``scale`` decimals, as an integer
-    odd = (units * 2 + 1).cast("decimal(38,0)")
-    hexa = F.format_string("%a", F.abs(c))
-    mantissa = F.conv(F.concat(F.lit("1"), F.rpad(F.regexp_extract(hexa, r"^0x1\.([0-9a-f]*)p", 1), 13, "0")),
-                      16, 10).cast("decimal(38,0)")
-    shift = F.lit(52) - F.regexp_extract(hexa, r"p(-?[0-9]+)$", 1).cast("int")
-    half = F.floor(shift / 2).cast("int")
-    one = F.lit(1).cast("long")
-    power = (F.call_function("shiftleft", one, half).cast("decimal(38,0)")
-             * F.call_function("shiftleft", one, shift - half).cast("decimal(38,0)"))
-    lhs = mantissa * F.lit(2 * 10**scale).cast("decimal(38,0)")
-    rhs = odd * power
-    chosen = (F.when(lhs > rhs, units + 1)
-              .when(lhs < rhs, units)
-              .otherwise(units + F.pmod(units, F.lit(2))))
-    exact_tie = chosen.cast("double") / F.lit(float(10**scale))
-    signed = F.when(c < 0, -exact_tie).otherwise(exact_tie)
-    return F.when(tie & (shift >= 0), signed).otherwise(F.bround(c, scale))
+    unit = float(2 * 10**scale)
+    ax = F.abs(c)
+    product = ax * unit
+    odd = F.rint(product)
+    # The shortest text has at most scale + 1 decimals and ends in 5: a tie for bround.
+    tie = (F.bround(c, scale + 1) == c) & (F.pmod(odd, F.lit(2.0)) == 1.0)
+    split = ax * 134217729.0  # 2**27 + 1: Veltkamp split of |x| into 26-bit halves
+    high = split - (split - ax)
+    low = ax - high
+    error = (high * unit - product) + low * unit  # product + error == |x| * unit exactly
+    side = (product - odd) + error
+    lower = (odd - 1.0) / 2.0
+    units = (F.when(side > 0, lower + 1.0).when(side < 0, lower)
+             .otherwise(F.when(F.pmod(lower, F.lit(2.0)) == 0.0, lower).otherwise(lower + 1.0)))
+    exact = units / float(10**scale)
+    return F.when(tie, F.when(c < 0, -exact).otherwise(exact)).otherwise(F.bround(c, scale))
 
 
 def float_text(col) -> Column:

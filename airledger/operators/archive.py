@@ -112,15 +112,18 @@ def parse_payloads(objects: DataFrame, parse_when: Column | None = None) -> Data
     hours = F.when(json_ok, F.try_variant_get(F.col("_doc"), "$.hoursInfo", schemas.HOURS_DDL))
     entries = F.filter(F.transform(hours, _hour_entry), lambda e: e["usable"])
     parsed = with_doc.select("*", json_ok.alias("json_ok"), entries.alias("entries")).drop("_doc")
-    kept = F.size(F.filter(F.col("entries"), lambda e: e["reason"].isNull()))
-    kept = F.coalesce(F.when(F.col("entries").isNotNull(), kept), F.lit(0))
+    counted = parsed.select(
+        "*",
+        F.coalesce(F.size(F.filter("entries", lambda e: e["reason"].isNull())), F.lit(0)).alias("_kept"))
+    kept = F.col("_kept")
     status = (F.when(~F.col("json_name"), F.lit("not_json"))
               .when(~F.col("name_ok"), F.lit("bad_name"))
               .when(~F.col("json_ok"), F.lit("bad_json"))
-              .when(kept == 0, F.lit("no_hours"))
+              .when(kept <= 0, F.lit("no_hours"))
               .otherwise(F.lit("ok")))
-    return parsed.select("*", status.alias("status"),
-                         F.when(status.isin("ok", "no_hours"), kept.cast("int")).alias("hours"))
+    return counted.select("*", status.alias("status")).select(
+        "*", F.when(F.col("status").isin("ok", "no_hours"), F.greatest(kept, F.lit(0)).cast("int")).alias("hours")
+    ).drop("_kept")
 
 
 def loadable_objects(raw: DataFrame, newest_only: bool = True) -> DataFrame:
@@ -133,12 +136,13 @@ def flatten_records(parsed: DataFrame) -> DataFrame:
     """One typed reading per kept hour of each accepted object, in payload order.
 
     Columns: generation, object_name, hour (0-based position in ``hoursInfo``), latitude,
-    longitude, datetime, aqi, aqi_code, category.
+    longitude, datetime, aqi, aqi_code, category. Only accepted objects carry parsed hours,
+    so no filter on the parse result is needed (such a filter would be pushed below the
+    parse and evaluate it twice).
     """
     kept = F.filter(F.col("entries"), lambda e: e["reason"].isNull())
-    return (parsed.where(F.col("status") == "ok")
-            .select("generation", "object_name", F.col("name_lat").alias("latitude"),
-                    F.col("name_lon").alias("longitude"), F.inline(kept))
+    return (parsed.select("generation", "object_name", F.col("name_lat").alias("latitude"),
+                          F.col("name_lon").alias("longitude"), F.inline(kept))
             .select("generation", "object_name", "hour", "latitude", "longitude", "datetime", "aqi",
                     "aqi_code", "category"))
 
@@ -146,8 +150,7 @@ def flatten_records(parsed: DataFrame) -> DataFrame:
 def hour_rejects(parsed: DataFrame) -> DataFrame:
     """Hours of accepted objects that cannot be loaded, with the reason."""
     bad = F.filter(F.col("entries"), lambda e: e["reason"].isNotNull())
-    return (parsed.where(F.col("status").isin("ok", "no_hours"))
-            .select("generation", "object_name", F.inline(bad))
+    return (parsed.select("generation", "object_name", F.inline(bad))
             .select("generation", "object_name", "hour", "reason"))
 
 

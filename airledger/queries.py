@@ -142,3 +142,300 @@ def archive_folder_summary(spark: SparkSession, base: str) -> DataFrame:
 def archive_key_conflicts(spark: SparkSession, base: str) -> DataFrame:
     """Reading keys that several current objects supply with different values."""
     return archive.archive_key_conflicts(Tables(spark, base).raw_responses)
+
+
+# ------------------------------------------------------------------ staging and merge
+
+def typed_records(spark: SparkSession, base: str) -> DataFrame:
+    """Staged records coerced to the readings schema, with a status for rows to reject."""
+    from .operators import merge
+    return merge.typed_records(Tables(spark, base).reading_batches)
+
+
+def batch_merge(spark: SparkSession, base: str) -> DataFrame:
+    """Rows the ordered, insert-only merge of all staged batches inserts, with their batch."""
+    from .operators import merge
+    t = Tables(spark, base)
+    return merge.ordered_merge(merge.typed_records(t.reading_batches), t.hourly_readings)
+
+
+def batch_merge_dedupe(spark: SparkSession, base: str) -> DataFrame:
+    """As ``batch_merge`` with at most one inserted row per new key."""
+    from .operators import merge
+    return merge.dedupe_by_key(batch_merge(spark, base))
+
+
+def merge_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Per staged batch: records, rejected, already stored and inserted."""
+    from .operators import merge
+    t = Tables(spark, base)
+    return merge.merge_counts(merge.typed_records(t.reading_batches), t.hourly_readings)
+
+
+# ------------------------------------------------------------------ grid and planning
+
+DEFAULT_MONTH = "2025-07"
+
+
+def grid_import(spark: SparkSession, base: str) -> DataFrame:
+    """The location file as a typed table with rounded point, group and status per line."""
+    from .operators import planning
+    return planning.grid_import(Tables(spark, base).grid_points)
+
+
+def duplicate_grid_points(spark: SparkSession, base: str) -> DataFrame:
+    """Rounded points listed on several grid lines."""
+    from .operators import quality
+    return quality.duplicate_grid_points(Tables(spark, base).grid_points)
+
+
+def rotation_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Per weekly run: ISO week, rotation group and the grid lines it holds."""
+    from .operators import planning
+    t = Tables(spark, base)
+    return planning.rotation_groups(t.job_runs, t.grid_points)
+
+
+def weekly_periods(spark: SparkSession, base: str) -> DataFrame:
+    """Month-end request windows of every run, this month and one month back."""
+    from .operators import planning
+    return planning.weekly_periods(Tables(spark, base).job_runs)
+
+
+def month_pages(spark: SparkSession, base: str) -> DataFrame:
+    """The 7-day pages of every well-formed backfill month in the run log."""
+    from .operators import planning
+    return planning.month_pages(Tables(spark, base).job_runs)
+
+
+def latest_weekly_run(spark: SparkSession, base: str) -> int:
+    """The most recent weekly run of the run log (the default run of weekly reports)."""
+    runs = Tables(spark, base).job_runs.where(F.col("run_kind") == "weekly")
+    row = runs.orderBy(F.col("started_at").desc(), F.col("run_id").desc()).select("run_id").first()
+    if row is None:
+        raise ValueError("the run log holds no weekly run")
+    return int(row.run_id)
+
+
+def weekly_request_plan(spark: SparkSession, base: str, run_id: int | None = None) -> DataFrame:
+    """The lookup requests one weekly run sends (default: the latest weekly run)."""
+    from .operators import planning
+    t = Tables(spark, base)
+    rid = latest_weekly_run(spark, base) if run_id is None else run_id
+    return planning.weekly_request_plan(t.job_runs, t.grid_points, rid)
+
+
+def request_plan(spark: SparkSession, base: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Every usable grid line times every page of a backfill month."""
+    from .operators import planning
+    return planning.request_plan(Tables(spark, base).grid_points, month)
+
+
+def page_completeness(spark: SparkSession, base: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Stored rows per page and place of a month, flagged complete from 150 rows."""
+    from .operators import planning
+    return planning.page_completeness(Tables(spark, base).hourly_readings, month)
+
+
+def pending_requests(spark: SparkSession, base: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Backfill requests still needed for a month, in lookup batches of 1,000."""
+    from .operators import planning
+    t = Tables(spark, base)
+    return planning.pending_requests(t.grid_points, t.hourly_readings, month).drop("object_name")
+
+
+def year_backfill_plan(spark: SparkSession, base: str) -> DataFrame:
+    """Pending requests and complete points per month and page of the whole span."""
+    from .operators import planning
+    t = Tables(spark, base)
+    return planning.year_backfill_plan(t.grid_points, t.hourly_readings)
+
+
+def coverage_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Hours each grid point lacks in each month of the span."""
+    from .operators import planning
+    t = Tables(spark, base)
+    return planning.coverage_gaps(t.grid_points, t.hourly_readings)
+
+
+def weekly_window_waste(spark: SparkSession, base: str) -> DataFrame:
+    """Per weekly run: requests, requests for already covered places, repeated lines."""
+    from .operators import planning
+    t = Tables(spark, base)
+    return planning.weekly_window_waste(t.job_runs, t.grid_points, t.hourly_readings)
+
+
+def period_readings(spark: SparkSession, base: str,
+                    start: _dt.datetime = _dt.datetime(2025, 7, 25, 23, 59, 59),
+                    end: _dt.datetime = _dt.datetime(2025, 7, 31, 23, 59, 59)) -> DataFrame:
+    """Stored readings inside a request period, both ends inclusive (UTC)."""
+    from .operators import quality
+    return quality.period_readings(Tables(spark, base).hourly_readings, start, end)
+
+
+# ------------------------------------------------------------------ the lookup log
+
+def lookup_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """One outcome per lookup request under the retry policy."""
+    from .operators import lookup
+    return lookup.lookup_outcomes(Tables(spark, base).lookup_attempts)
+
+
+def lookup_run_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per run: requests by outcome, attempts, retries and throttled attempts."""
+    from .operators import lookup
+    t = Tables(spark, base)
+    return lookup.lookup_run_summary(t.lookup_attempts, t.job_runs)
+
+
+def lookup_archive_reconcile(spark: SparkSession, base: str) -> DataFrame:
+    """Every fetched request checked against the archive object it should have written."""
+    from .operators import lookup
+    t = Tables(spark, base)
+    return lookup.lookup_archive_reconcile(t.lookup_attempts, t.raw_responses)
+
+
+def stale_weekly_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Per weekly request: hours of its window already past when first sent."""
+    from .operators import lookup
+    t = Tables(spark, base)
+    return lookup.stale_weekly_requests(t.lookup_attempts, t.job_runs)
+
+
+# ------------------------------------------------------------------ data quality
+
+def duplicate_reading_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Reading keys stored more than once, with copies and disagreement."""
+    from .operators import quality
+    return quality.duplicate_reading_keys(Tables(spark, base).hourly_readings)
+
+
+def split_places(spark: SparkSession, base: str) -> DataFrame:
+    """Rounded points stored under several exact coordinate pairs."""
+    from .operators import quality
+    return quality.split_places(Tables(spark, base).hourly_readings)
+
+
+def grid_orphan_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Stored places that match no grid line, exactly or rounded."""
+    from .operators import quality
+    t = Tables(spark, base)
+    return quality.grid_orphan_readings(t.hourly_readings, t.grid_points)
+
+
+def scale_mix_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per place and month: preferred-index rows versus other scales mixed into statistics."""
+    from .operators import quality
+    return quality.scale_mix_report(Tables(spark, base).hourly_readings)
+
+
+def coord_text_validation(spark: SparkSession, base: str) -> DataFrame:
+    """Coordinate text typed by users, validated into a point or a reason."""
+    from .operators import quality
+    return quality.coord_text_validation(Tables(spark, base).coord_inputs)
+
+
+# ------------------------------------------------------------------ loads from the archive
+
+DEFAULT_PREFIX = "raw_responses/2025-03-"
+
+
+def archive_replay(spark: SparkSession, base: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """Readings a replay of the archive under ``prefix`` inserts into the readings table."""
+    from .operators import replay
+    t = Tables(spark, base)
+    return replay.replay_rows(t.raw_responses, t.hourly_readings, prefix)
+
+
+def load_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Per replay run of the run log: objects, rejects, records and rows it would insert."""
+    from .operators import replay
+    t = Tables(spark, base)
+    return replay.load_audit(t.job_runs, t.raw_responses, t.hourly_readings)
+
+
+def rebuild_readings_from_archive(spark: SparkSession, base: str) -> DataFrame:
+    """A readings table rebuilt from every archived version in write order."""
+    from .operators import replay
+    return replay.rebuild_readings(Tables(spark, base).raw_responses)
+
+
+def null_repair_candidates(spark: SparkSession, base: str) -> DataFrame:
+    """Stored all-null keys for which the current archive holds a number."""
+    from .operators import replay
+    t = Tables(spark, base)
+    return replay.null_repair_candidates(t.hourly_readings, t.raw_responses)
+
+
+def stored_vs_archive(spark: SparkSession, base: str) -> DataFrame:
+    """Keys whose current archived value or code matches no stored copy."""
+    from .operators import replay
+    t = Tables(spark, base)
+    return replay.stored_vs_archive(t.hourly_readings, t.raw_responses)
+
+
+def weekly_ingest(spark: SparkSession, base: str, run_id: int | None = None) -> DataFrame:
+    """Readings one weekly run merges when its requests are answered from the archive
+    (default: the latest weekly run)."""
+    from .operators import replay
+    t = Tables(spark, base)
+    rid = latest_weekly_run(spark, base) if run_id is None else run_id
+    return replay.weekly_ingest_rows(t.job_runs, t.grid_points, t.raw_responses, t.hourly_readings, rid)
+
+
+def month_backfill(spark: SparkSession, base: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Readings a month backfill merges when its pending requests are answered from the archive."""
+    from .operators import replay
+    t = Tables(spark, base)
+    return replay.month_backfill_rows(t.grid_points, t.raw_responses, t.hourly_readings, month)
+
+
+def backfill_restart(spark: SparkSession, base: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Requests a second backfill of ``month`` makes after the first one merged."""
+    from .operators import planning, replay
+    t = Tables(spark, base)
+    first = replay.month_backfill_rows(t.grid_points, t.raw_responses, t.hourly_readings, month)
+    grown = t.hourly_readings.unionByName(first)
+    return planning.pending_requests(t.grid_points, grown, month).select(
+        "page", "start_time", "end_time", "loc_idx", "latitude", "longitude", "batch")
+
+
+def readings_month_layout(spark: SparkSession, base: str) -> DataFrame:
+    """Write the readings into a fresh month-partitioned table and report each month partition."""
+    from .operators import quality
+    from .sinks.store import append_readings, read_readings
+    path = scratch_path(spark, "readings")
+    append_readings(Tables(spark, base).hourly_readings, path, load_id="layout")
+    return quality.month_layout(read_readings(spark, path))
+
+
+# ------------------------------------------------------------------ streaming runs
+
+def archive_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the archive table through the continuous ingest (one run to completion) and
+    return the rows it inserted, each with the generation that supplied it."""
+    from .sources.tables import table_path
+    from .streaming import jobs
+    root = scratch_path(spark, "archive-ingest")
+    jobs.archive_ingest(spark, table_path(base, "raw_responses"), f"{root}/readings", f"{root}/log",
+                        f"{root}/quarantine", f"{root}/checkpoint", baseline=Tables(spark, base).hourly_readings)
+    return jobs.ingested_rows(spark, f"{root}/log")
+
+
+def incremental_stats_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the readings table through the incremental statistics and return the result."""
+    from .sources.tables import table_path
+    from .streaming import jobs
+    root = scratch_path(spark, "stats-stream")
+    jobs.stats_refresh(spark, table_path(base, "hourly_readings"), f"{root}/state", f"{root}/map",
+                       f"{root}/checkpoint")
+    return stats.stats_from_histogram(jobs.current_histogram(spark, f"{root}/state"))
+
+
+def lookup_stream_monitor(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the attempt log through the monitor and return attempts per run and status."""
+    from .sources.tables import table_path
+    from .streaming import jobs
+    root = scratch_path(spark, "lookup-monitor")
+    jobs.lookup_monitor(spark, table_path(base, "lookup_attempts"), f"{root}/state", f"{root}/checkpoint")
+    return jobs.monitor_report(spark, f"{root}/state")

@@ -16,13 +16,17 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Plans here derive many columns from others; inferring constraints over all of them
+    # costs more planning time than the filters it could add save.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 
 def build_session(master: str = "local[*]", app: str = "airledger", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings of ``SESSION_DEFAULTS``."""
-    builder = SparkSession.builder.master(master).appName(app).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.master(master).appName(app).config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     for key, value in SESSION_DEFAULTS.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
@@ -33,9 +37,14 @@ def build_session(master: str = "local[*]", app: str = "airledger", shuffle_part
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """All timestamps are UTC; month labels and ISO weeks are read in the session zone."""
+    """All timestamps are UTC; month labels and ISO weeks are read in the session zone.
+
+    Also turns off constraint propagation for the session (see ``SESSION_DEFAULTS``).
+    """
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if spark.conf.get("spark.sql.constraintPropagation.enabled") != "false":
+        spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -23,8 +23,11 @@ _RETRYABLE = list(config.RETRYABLE_STATUSES)
 
 def lookup_outcomes(attempts: DataFrame) -> DataFrame:
     """One outcome per request: 'fetched', 'exhausted' (only retryable failures) or 'refused'."""
+    fields = ["run_id", "latitude", "longitude", "start_time", "end_time"]
+    # Each field from the earliest attempt that carries it.
+    known = [F.min_by(c, F.when(F.col(c).isNotNull(), F.col("attempt"))).alias(c) for c in fields]
     per = attempts.groupBy("request_id").agg(
-        F.min_by(F.struct("run_id", "latitude", "longitude", "start_time", "end_time"), "attempt").alias("req"),
+        F.struct(*known).alias("req"),
         F.count(F.lit(1)).cast("int").alias("attempts"),
         F.max_by("status", "attempt").alias("final_status"),
         F.max("attempted_at").alias("last_attempted_at"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from .. import config
-from ..session import broadcast_if_small
+from ..session import broadcast_if_small, cut_lineage
 from . import archive, merge, planning
 
 KEY = list(config.KEY)
@@ -90,12 +90,16 @@ def load_audit(runs: DataFrame, raw: DataFrame, stored: DataFrame) -> DataFrame:
 def answered_records(requests: DataFrame, raw: DataFrame, folder_prefix: str | None = None) -> DataFrame:
     """Records answering each request row: the newest archive object of its name, parsed.
 
-    A request listed twice gets its object's records twice; a request without an object is
-    a failed lookup and yields nothing.
+    Only versions of requested names are read and parsed (a semi join on the name, with
+    the names broadcast when their count is proven small). A request listed twice gets its
+    object's records twice; a request without an object is a failed lookup and yields
+    nothing. The request names are materialised once because they feed two joins.
     """
+    names = cut_lineage(requests.select("object_name"))
     source = with_prefix(raw, folder_prefix) if folder_prefix else raw
-    records = archive.flatten_records(archive.loadable_objects(source))
-    return requests.select("object_name").join(records, "object_name").select(*READING_COLUMNS)
+    wanted = source.join(broadcast_if_small(names.distinct()), "object_name", "left_semi")
+    records = archive.flatten_records(archive.loadable_objects(wanted))
+    return names.join(records, "object_name").select(*READING_COLUMNS)
 
 
 def weekly_ingest_rows(runs: DataFrame, grid: DataFrame, raw: DataFrame, stored: DataFrame,

@@ -71,9 +71,10 @@ def stale_weekly_requests(attempts: DataFrame, runs: DataFrame) -> DataFrame:
     """How much of each weekly request's window had already happened when it was first sent."""
     weekly = runs.where(F.col("run_kind") == "weekly").select("run_id")
     per = (attempts.join(F.broadcast(weekly), "run_id", "left_semi")
-           .groupBy("request_id").agg(F.first("run_id").alias("run_id"), F.min("attempted_at").alias("first_at"),
-                                      F.first("start_time").alias("start_text"),
-                                      F.first("end_time").alias("end_text")))
+           .groupBy("request_id").agg(
+               F.min("run_id").alias("run_id"), F.min("attempted_at").alias("first_at"),
+               F.min_by("start_time", F.when(F.col("start_time").isNotNull(), F.col("attempt"))).alias("start_text"),
+               F.min_by("end_time", F.when(F.col("end_time").isNotNull(), F.col("attempt"))).alias("end_text")))
     hour = 3_600_000_000
     start = F.unix_micros(parse_instant(F.col("start_text")))
     end = F.unix_micros(parse_instant(F.col("end_text")))

@@ -100,3 +100,17 @@ def test_approx_equals_exact_on_small_groups(spark, sf001):
     small = exact.where(F.col("point_count") <= 100)
     cols = ["timeframe", "latitude", "longitude", "p50_aqi", "p10_aqi", "p01_aqi", "point_count"]
     assert rows_of(small, cols) == rows_of(approx.where(F.col("point_count") <= 100), cols)
+
+
+def test_distributed_rank_equals_window(spark):
+    from pyspark.sql import Window
+    df = spark.range(5000).select(
+        (F.col("id") % 3).cast("string").alias("timeframe"), (F.col("id") % 97).cast("double").alias("latitude"),
+        (F.col("id") % 89).cast("double").alias("longitude"),
+        F.when(F.col("id") % 11 == 0, F.lit(None)).otherwise((F.col("id") * 7919) % 50 - 20).alias("sort_key"))
+    df = df.dropDuplicates(["timeframe", "latitude", "longitude"])
+    got = ranking.ranked(df).select("timeframe", "latitude", "longitude", "rank", "n")
+    w = Window.partitionBy("timeframe").orderBy(F.coalesce("sort_key", F.lit(0)).desc(), "latitude", "longitude")
+    want = df.select("timeframe", "latitude", "longitude", F.row_number().over(w).alias("rank"),
+                     F.count(F.lit(1)).over(Window.partitionBy("timeframe")).alias("n"))
+    assert rows_of(got) == rows_of(want)

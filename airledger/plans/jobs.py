@@ -19,7 +19,8 @@ from .. import config
 from ..operators import archive, lookup, merge, planning, replay, stats
 from ..session import cut_lineage, ensure_utc
 from ..sinks.mapdoc import write_map_document
-from ..sinks.store import append_readings, read_readings, write_quarantine
+from ..sinks.store import append_readings, read_readings, write_archive, write_locations, write_quarantine
+from ..sources.grid import read_location_csv
 
 
 @dataclass
@@ -32,6 +33,20 @@ class Store:
     archive: str | None = None
 
 
+def import_grid(spark: SparkSession, csv_path: str, out_path: str) -> DataFrame:
+    """Import the location file once: each line keeps its position as ``loc_idx``, with
+    rounded point, rotation group and a validity status. Later runs read this table, so
+    positions never change when the file is re-read with other splits."""
+    typed = planning.grid_import(read_location_csv(spark, csv_path))
+    write_locations(typed, out_path)
+    return spark.read.parquet(out_path)
+
+
+def resolve_archive(spark: SparkSession, raw: DataFrame, out_path: str) -> None:
+    """Write the current version of every object, partitioned by period folder, payloads verbatim."""
+    write_archive(archive.current_versions(raw), out_path)
+
+
 def refresh_map(spark: SparkSession, store: Store, generated_at: _dt.datetime | None = None) -> DataFrame:
     """Recompute statistics from the whole readings table and replace the published document.
 

@@ -90,3 +90,15 @@ def test_trailing_text_is_bad_json(spark):
     raw = spark.createDataFrame([(1, FOLDER + "1.0_2.0.json", dt.datetime(2025, 8, 1), '{"hoursInfo": []} junk')],
                                 RAW_RESPONSES)
     assert [r.status for r in archive.archive_listing(raw).collect()] == ["bad_json"]
+
+
+def test_archive_folder_source(spark, tmp_path):
+    from airledger.sources.archive import read_archive_folder
+    folder = tmp_path / "store" / "raw_responses" / "2025-07-25T23-59-59Z"
+    folder.mkdir(parents=True)
+    (folder / "40.7128_-74.006.json").write_text(json.dumps(GOOD))
+    (folder / "notes.txt").write_text("not an answer")
+    raw = read_archive_folder(spark, str(tmp_path / "store"))
+    names = sorted(r.object_name for r in raw.collect())
+    assert names == [FOLDER + "40.7128_-74.006.json", FOLDER + "notes.txt"]
+    assert archive.flatten_hours(raw).count() == 4

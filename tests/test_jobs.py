@@ -74,3 +74,25 @@ def test_weekly_ingest_job(spark, tmp_path):
     assert read_readings(spark, store.readings).select("latitude").distinct().count() == 2
     assert jobs.weekly_ingest(spark, store, grid, dt.datetime(2025, 7, 16, 6), lambda *a: (200, body)) == 0
     assert read_map_rows(spark, store.map_document).where(F.col("timeframe") == "All Time").count() == 2
+
+
+def test_import_grid_keeps_line_positions(spark, tmp_path):
+    # Made-up location file: a blank latitude, a repeated point, a swapped point.
+    lines = ["latitude,longitude"] + [f"{39 + i / 1000:.5f},{-76 - i / 1000:.5f}" for i in range(3000)]
+    lines[5] = ",-76.5"
+    lines[7] = lines[8]
+    lines[9] = "-76.71730,39.12982"
+    csv = tmp_path / "points.csv"
+    csv.write_text("\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        grid = jobs.import_grid(spark, str(csv), str(tmp_path / "grid"))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    rows = {r.loc_idx: r for r in grid.collect()}
+    assert sorted(rows) == list(range(3000))
+    assert rows[4].status == "missing" and rows[4].latitude is None
+    assert (rows[6].latitude, rows[6].longitude) == (rows[7].latitude, rows[7].longitude)
+    assert rows[8].status == "ok" and rows[8].latitude == -76.7173
+    assert rows[2999].latitude == float(lines[3000].split(",")[0])
+    assert rows[10].grp == 2

@@ -90,8 +90,15 @@ def month_layout(readings: DataFrame) -> DataFrame:
 
 
 def period_readings(readings: DataFrame, start, end) -> DataFrame:
-    """Stored rows with ``start <= datetime <= end``, unchanged (the filter reaches the scan)."""
-    return readings.where((F.col("datetime") >= F.lit(start)) & (F.col("datetime") <= F.lit(end)))
+    """Stored rows with ``start <= datetime <= end``, unchanged.
+
+    The time filter reaches the Parquet scan; on a month-partitioned table the matching
+    month predicate prunes partitions too.
+    """
+    from ..sinks.store import READING_COLUMNS, restrict_months
+    rows = restrict_months(readings, start, end)
+    rows = rows.where((F.col("datetime") >= F.lit(start)) & (F.col("datetime") <= F.lit(end)))
+    return rows.select(*READING_COLUMNS)
 
 
 def coord_text_validation(inputs: DataFrame) -> DataFrame:

@@ -439,3 +439,8 @@ def lookup_stream_monitor(spark: SparkSession, base: str) -> DataFrame:
     root = scratch_path(spark, "lookup-monitor")
     jobs.lookup_monitor(spark, table_path(base, "lookup_attempts"), f"{root}/state", f"{root}/checkpoint")
     return jobs.monitor_report(spark, f"{root}/state")
+
+
+def place_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Per place: monthly median and mean trend (least-squares slope per month), 3+ months."""
+    return ranking.place_trend(location_stats(spark, base))

@@ -19,6 +19,8 @@ SESSION_DEFAULTS = {
     # Plans here derive many columns from others; inferring constraints over all of them
     # costs more planning time than the filters it could add save.
     "spark.sql.constraintPropagation.enabled": "false",
+    # Checkpoints cut lineage inside jobs; remove their files once no plan refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

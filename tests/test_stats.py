@@ -114,3 +114,20 @@ def test_distributed_rank_equals_window(spark):
     want = df.select("timeframe", "latitude", "longitude", F.row_number().over(w).alias("rank"),
                      F.count(F.lit(1)).over(Window.partitionBy("timeframe")).alias("n"))
     assert rows_of(got) == rows_of(want)
+
+
+def test_place_trend_matches_least_squares(spark, sf001):
+    import numpy as np
+    st = queries.location_stats(spark, sf001)
+    got = {(r.latitude, r.longitude): r for r in ranking.place_trend(st).collect()}
+    monthly = st.where(F.col("timeframe") != "All Time").collect()
+    series = {}
+    for r in monthly:
+        m = int(r.timeframe[:4]) * 12 + int(r.timeframe[5:7])
+        series.setdefault((r.latitude, r.longitude), []).append((m, r.p50_aqi, r.avg_aqi))
+    want = {k: v for k, v in series.items() if len(v) >= 3}
+    assert set(got) == set(want)
+    for k, pts in want.items():
+        x = np.array([p[0] for p in pts], float)
+        assert abs(np.polyfit(x, np.array([p[1] for p in pts], float), 1)[0] - got[k].p50_slope) < 1e-9
+        assert abs(np.polyfit(x, np.array([p[2] for p in pts], float), 1)[0] - got[k].avg_slope) < 1e-9

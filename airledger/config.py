@@ -52,5 +52,6 @@ ARCHIVE_ROOT = "raw_responses/"
 PLACE = ("latitude", "longitude")
 KEY = ("latitude", "longitude", "datetime")
 
-# Broadcast a side of a join only when its row count is proven to be at most this.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Broadcast a side of a join only when its row count is proven to be at most this. The
+# broadcast sides are keys or names (tens of bytes a row), so this bounds each copy near 100 MB.
+BROADCAST_ROW_LIMIT = 1_000_000

@@ -182,10 +182,12 @@ def quarantine(parsed: DataFrame) -> DataFrame:
 
 def archive_listing(raw: DataFrame) -> DataFrame:
     """Every stored version with what its name encodes, whether it is newest, and its status."""
-    described = describe_names(with_newest_flag(raw))
-    parsed = parse_payloads(described)
-    return parsed.select("generation", "object_name", "period_start", F.col("name_lat").alias("latitude"),
-                         F.col("name_lon").alias("longitude"), "newest", "status", "hours")
+    parsed = parse_payloads(describe_names(raw)).select(
+        "generation", "object_name", "period_start", F.col("name_lat").alias("latitude"),
+        F.col("name_lon").alias("longitude"), "status", "hours")
+    # The newest flag joins the parsed summary, so payloads never move for it.
+    return with_newest_flag(parsed).select("generation", "object_name", "period_start", "latitude", "longitude",
+                                           "newest", "status", "hours")
 
 
 def latest_archive_objects(raw: DataFrame) -> DataFrame:

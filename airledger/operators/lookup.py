@@ -17,6 +17,7 @@ from .. import config
 from ..functions.coerce import archive_object_name, parse_instant
 from ..functions.geo import float_text
 from ..functions.timefns import iso_week, window_end, window_start
+from ..session import broadcast_if_small
 
 _RETRYABLE = list(config.RETRYABLE_STATUSES)
 
@@ -70,7 +71,7 @@ def lookup_archive_reconcile(attempts: DataFrame, raw: DataFrame) -> DataFrame:
 def stale_weekly_requests(attempts: DataFrame, runs: DataFrame) -> DataFrame:
     """How much of each weekly request's window had already happened when it was first sent."""
     weekly = runs.where(F.col("run_kind") == "weekly").select("run_id")
-    per = (attempts.join(F.broadcast(weekly), "run_id", "left_semi")
+    per = (attempts.join(broadcast_if_small(weekly), "run_id", "left_semi")
            .groupBy("request_id").agg(
                F.min("run_id").alias("run_id"), F.min("attempted_at").alias("first_at"),
                F.min_by("start_time", F.when(F.col("start_time").isNotNull(), F.col("attempt"))).alias("start_text"),
@@ -152,7 +153,7 @@ def weekly_requests(runs: DataFrame, grid: DataFrame) -> DataFrame:
     lines = grid.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
         "loc_idx", "latitude", "longitude",
         F.pmod(F.col("loc_idx"), F.lit(config.ROTATION_GROUPS)).cast("int").alias("grp"))
-    reqs = lines.join(F.broadcast(weekly), "grp")
+    reqs = lines.join(broadcast_if_small(weekly), "grp")
     return reqs.select(
         (F.col("run_id") * F.lit(1 << 32) + F.col("loc_idx")).alias("request_id"), "run_id", "loc_idx",
         "latitude", "longitude", F.date_format("start", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("start_time"),

@@ -37,11 +37,21 @@ def typed_records(batches: DataFrame) -> DataFrame:
 def stored_keys_among(stored: DataFrame, candidates: DataFrame) -> DataFrame:
     """Distinct keys of ``candidates`` that ``stored`` already holds.
 
-    The candidate keys are usually far fewer than the stored rows; when a count proves it,
-    they are broadcast and the stored table is only scanned and probed, never shuffled.
+    Only the candidates' time range of the stored table is read. The candidate keys are
+    usually far fewer than the stored rows; when a count proves it, they are broadcast and
+    the stored rows are only scanned and probed, never shuffled.
     """
     keys = candidates.select(*KEY).distinct()
-    return stored.select(*KEY).join(broadcast_if_small(keys), KEY, "left_semi").distinct()
+    lo, hi = keys.agg(F.min(F.unix_micros("datetime")), F.max(F.unix_micros("datetime"))).first()
+    if lo is None:
+        return stored.select(*KEY).limit(0)
+    # Only stored rows inside the candidates' time range can match: the range reaches the
+    # Parquet scan and, on the month-partitioned table, prunes month partitions.
+    start, end = F.timestamp_micros(F.lit(lo)), F.timestamp_micros(F.lit(hi))
+    window = stored.where(F.col("datetime").between(start, end))
+    if "month" in stored.columns:
+        window = window.where(F.col("month").between(F.date_format(start, "yyyy-MM"), F.date_format(end, "yyyy-MM")))
+    return window.select(*KEY).join(broadcast_if_small(keys), KEY, "left_semi").distinct()
 
 
 def new_records(records: DataFrame, stored: DataFrame) -> DataFrame:

@@ -71,7 +71,7 @@ def merge_batches(spark: SparkSession, store: Store, batches: DataFrame, dedupe:
         F.col("batch_id").alias("generation"), F.lit(None).cast("string").alias("object_name"),
         F.lit(None).cast("int").alias("hour"), F.col("status").alias("reason"))
     write_quarantine(rejects, store.quarantine)
-    rows = merge.ordered_merge(typed, read_readings(spark, store.readings))
+    rows = merge.ordered_merge(typed, read_readings(spark, store.readings, with_month=True))
     if dedupe:
         rows = merge.dedupe_by_key(rows)
     return append_readings(rows, store.readings)
@@ -93,7 +93,8 @@ def replay_archive(spark: SparkSession, store: Store, raw: DataFrame, prefix: st
     write_quarantine(archive.quarantine(parsed), store.quarantine)
     records = archive.flatten_records(parsed)
     parsed_count = records.count()
-    fresh = merge.new_records(records, read_readings(spark, store.readings)).select(*archive.RECORD_COLUMNS)
+    fresh = merge.new_records(records, read_readings(spark, store.readings, with_month=True)).select(
+        *archive.RECORD_COLUMNS)
     inserted = append_readings(fresh, store.readings)
     refreshed = parsed_count > 0
     if refreshed:
@@ -126,8 +127,8 @@ def ingest_answers(spark: SparkSession, store: Store, requests: DataFrame,
     answers = cut_lineage(lookup.fetch_requests(requests, fetch, max_attempts=max_attempts))
     written = archive_answers(answers, store.archive, now)
     records = replay.answered_records(requests, written)
-    fresh = merge.new_records(records, read_readings(spark, store.readings))
-    return append_readings(fresh, store.readings)
+    fresh = merge.new_records(records, read_readings(spark, store.readings, with_month=True))
+    return append_readings(fresh.select(*archive.RECORD_COLUMNS), store.readings)
 
 
 def weekly_ingest(spark: SparkSession, store: Store, grid: DataFrame, now: _dt.datetime,

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, functions as F
 from .. import config
 from ..functions.coerce import archive_object_name, parse_instant
 from ..functions.geo import float_text
-from ..functions.timefns import iso_week, window_end, window_start
+from ..functions.timefns import iso_week, request_stamp, window_end, window_start
 from ..session import broadcast_if_small
 
 _RETRYABLE = list(config.RETRYABLE_STATUSES)
@@ -156,6 +156,5 @@ def weekly_requests(runs: DataFrame, grid: DataFrame) -> DataFrame:
     reqs = lines.join(broadcast_if_small(weekly), "grp")
     return reqs.select(
         (F.col("run_id") * F.lit(1 << 32) + F.col("loc_idx")).alias("request_id"), "run_id", "loc_idx",
-        "latitude", "longitude", F.date_format("start", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("start_time"),
-        F.date_format("end", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("end_time"),
+        "latitude", "longitude", request_stamp("start").alias("start_time"), request_stamp("end").alias("end_time"),
         archive_object_name(F.col("start"), F.col("latitude"), F.col("longitude")).alias("object_name"))

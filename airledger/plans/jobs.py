@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .. import config
+from ..functions.timefns import request_stamp
 from ..operators import archive, lookup, merge, planning, replay, stats
 from ..session import cut_lineage, ensure_utc
 from ..sinks.mapdoc import write_map_document
@@ -154,8 +155,8 @@ def month_backfill(spark: SparkSession, store: Store, grid: DataFrame, month: st
     pending = cut_lineage(planning.pending_requests(grid, stored, month))
     requests = pending.select(
         (F.col("page").cast("long") * F.lit(1 << 40) + F.col("loc_idx")).alias("request_id"), "batch",
-        "latitude", "longitude", F.date_format("start_time", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("start_time"),
-        F.date_format("end_time", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("end_time"), "object_name")
+        "latitude", "longitude", request_stamp("start_time").alias("start_time"),
+        request_stamp("end_time").alias("end_time"), "object_name")
     # Each batch of 1,000 lines is one unit of work for the lookup.
     requests = requests.repartition("batch")
     inserted = ingest_answers(spark, store, requests, fetch, now, config.BACKFILL_MAX_ATTEMPTS)

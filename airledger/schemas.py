@@ -1,6 +1,6 @@
 """Explicit schemas of every table the jobs read or write."""
 
-from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType, LongType, MapType,
+from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, MapType,
                                StringType, StructField, StructType, TimestampType)
 
 
@@ -47,7 +47,6 @@ COORD_INPUTS = _struct(("input_id", LongType()), ("entered_at", TimestampType())
 # quoted numbers and placeholders such as "n/a" can be told apart by the coercion rules.
 INDEX = _struct(("code", StringType()), ("aqi", StringType()), ("category", StringType()))
 HOUR = _struct(("dateTime", StringType()), ("indexes", ArrayType(INDEX)))
-HOURS = ArrayType(HOUR)
 HOURS_DDL = "array<struct<dateTime:string,indexes:array<struct<code:string,aqi:string,category:string>>>>"
 
 METRICS = _struct(("p50_aqi", LongType()), ("p10_aqi", LongType()), ("p01_aqi", LongType()),
@@ -74,5 +73,3 @@ TABLES = {
     "job_runs": JOB_RUNS,
     "coord_inputs": COORD_INPUTS,
 }
-
-BOOLEAN = BooleanType()

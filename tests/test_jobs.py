@@ -96,3 +96,14 @@ def test_import_grid_keeps_line_positions(spark, tmp_path):
     assert rows[8].status == "ok" and rows[8].latitude == -76.7173
     assert rows[2999].latitude == float(lines[3000].split(",")[0])
     assert rows[10].grp == 2
+
+
+def test_resolve_archive_keeps_current_versions(spark, tmp_path):
+    raw = Tables(spark, data_dir("sf0.01")).raw_responses
+    out = str(tmp_path / "resolved")
+    jobs.resolve_archive(spark, raw, out)
+    resolved = spark.read.parquet(out)
+    assert resolved.count() == raw.select("object_name").distinct().count()
+    latest = {r.object_name: r.generation for r in raw.groupBy("object_name").agg(F.max("generation").alias("generation")).collect()}
+    assert {r.object_name: r.generation for r in resolved.collect()} == latest
+    assert "period" in resolved.columns

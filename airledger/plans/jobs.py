@@ -121,34 +121,43 @@ def archive_answers(answers: DataFrame, path: str, fetched_at: _dt.datetime) ->
 
 def ingest_answers(spark: SparkSession, store: Store, requests: DataFrame,
                    fetch: Callable[[float, float, str, str], tuple[int, str]], now: _dt.datetime,
-                   max_attempts: int) -> int:
-    """Fetch, archive, parse from the archive and merge; returns rows inserted."""
+                   max_attempts: int) -> dict:
+    """Fetch, archive, parse from the archive and merge.
+
+    Returns the load audit: requests sent, answers fetched and archived, requests that
+    failed, records parsed and rows inserted.
+    """
     if store.archive is None:
         raise ValueError("an archive folder is required to ingest answers")
     answers = cut_lineage(lookup.fetch_requests(requests, fetch, max_attempts=max_attempts))
     written = archive_answers(answers, store.archive, now)
-    records = replay.answered_records(requests, written)
+    records = cut_lineage(replay.answered_records(requests, written))
     fresh = merge.new_records(records, read_readings(spark, store.readings, with_month=True))
-    return append_readings(fresh.select(*archive.RECORD_COLUMNS), store.readings)
+    inserted = append_readings(fresh.select(*archive.RECORD_COLUMNS), store.readings)
+    sent = answers.count()
+    fetched = written.count()
+    return {"requests": sent, "fetched": fetched, "failed": sent - fetched, "records": records.count(),
+            "inserted": inserted}
 
 
 def weekly_ingest(spark: SparkSession, store: Store, grid: DataFrame, now: _dt.datetime,
-                  fetch: Callable[[float, float, str, str], tuple[int, str]]) -> int:
+                  fetch: Callable[[float, float, str, str], tuple[int, str]]) -> dict:
     """One weekly rotation: a quarter of the grid, the month-end window, archive, merge,
-    then always refresh the map. Returns rows inserted."""
+    then always refresh the map. Returns the load audit of ``ingest_answers``."""
     ensure_utc(spark)
     run = spark.createDataFrame([(0, "weekly", now)], "run_id long, run_kind string, started_at timestamp")
     requests = lookup.weekly_requests(run, grid)
-    inserted = ingest_answers(spark, store, requests, fetch, now, config.WEEKLY_MAX_ATTEMPTS)
+    audit = ingest_answers(spark, store, requests, fetch, now, config.WEEKLY_MAX_ATTEMPTS)
     refresh_map(spark, store)
-    return inserted
+    return audit
 
 
 def month_backfill(spark: SparkSession, store: Store, grid: DataFrame, month: str, now: _dt.datetime,
-                   fetch: Callable[[float, float, str, str], tuple[int, str]]) -> int:
+                   fetch: Callable[[float, float, str, str], tuple[int, str]]) -> dict:
     """Backfill one month in 7-day pages, skipping complete place-pages; requests go out
     in batches of 1,000 in file order, answers are archived, merged once, then the map is
-    refreshed. A malformed month fails before any work. Returns rows inserted."""
+    refreshed. A malformed month fails before any work. Returns the load audit, with the
+    place-pages skipped as complete."""
     ensure_utc(spark)
     planning.check_month(month)
     stored = read_readings(spark, store.readings)
@@ -159,6 +168,8 @@ def month_backfill(spark: SparkSession, store: Store, grid: DataFrame, month: st
         request_stamp("end_time").alias("end_time"), "object_name")
     # Each batch of 1,000 lines is one unit of work for the lookup.
     requests = requests.repartition("batch")
-    inserted = ingest_answers(spark, store, requests, fetch, now, config.BACKFILL_MAX_ATTEMPTS)
+    audit = ingest_answers(spark, store, requests, fetch, now, config.BACKFILL_MAX_ATTEMPTS)
+    planned = planning.request_plan(grid, month).count()
+    audit["skipped"] = planned - audit["requests"]
     refresh_map(spark, store)
-    return inserted
+    return audit

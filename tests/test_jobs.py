@@ -1,6 +1,9 @@
 """Jobs with effects: replay twice, refresh round trip, fetch with retries."""
 
 import datetime as dt
+import json
+
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -68,11 +71,12 @@ def test_weekly_ingest_job(spark, tmp_path):
     grid = spark.createDataFrame([(1, 40.0, -74.0), (5, 40.5, -74.0), (2, 41.0, -74.0)],
                                  "loc_idx long, latitude double, longitude double")
     body = '{"hoursInfo": [{"dateTime": "2025-07-26T00:00:00Z", "indexes": [{"code": "uAQI", "aqi": 61}]}]}'
-    inserted = jobs.weekly_ingest(spark, store, grid, dt.datetime(2025, 7, 15, 6), lambda *a: (200, body))
-    assert inserted == 2
+    audit = jobs.weekly_ingest(spark, store, grid, dt.datetime(2025, 7, 15, 6), lambda *a: (200, body))
+    assert audit == {"requests": 2, "fetched": 2, "failed": 0, "records": 2, "inserted": 2}
     assert spark.read.parquet(store.archive).count() == 2
     assert read_readings(spark, store.readings).select("latitude").distinct().count() == 2
-    assert jobs.weekly_ingest(spark, store, grid, dt.datetime(2025, 7, 16, 6), lambda *a: (200, body)) == 0
+    again = jobs.weekly_ingest(spark, store, grid, dt.datetime(2025, 7, 16, 6), lambda *a: (200, body))
+    assert again["inserted"] == 0
     assert read_map_rows(spark, store.map_document).where(F.col("timeframe") == "All Time").count() == 2
 
 
@@ -107,3 +111,18 @@ def test_resolve_archive_keeps_current_versions(spark, tmp_path):
     latest = {r.object_name: r.generation for r in raw.groupBy("object_name").agg(F.max("generation").alias("generation")).collect()}
     assert {r.object_name: r.generation for r in resolved.collect()} == latest
     assert "period" in resolved.columns
+
+
+def test_month_backfill_job(spark, tmp_path):
+    store = _store(tmp_path)
+    grid = spark.createDataFrame([(0, 40.0, -74.0), (1, 41.0, -74.0)], "loc_idx long, latitude double, longitude double")
+    # Made-up service answering one hour per request; the point at 41.0 is refused.
+    def fake(lat, lon, start, end):
+        if lat == 41.0:
+            return 403, None
+        return 200, json.dumps({"hoursInfo": [{"dateTime": start, "indexes": [{"code": "uAQI", "aqi": 70}]}]})
+    audit = jobs.month_backfill(spark, store, grid, "2025-02", dt.datetime(2025, 3, 18), fake)
+    assert audit == {"requests": 8, "fetched": 4, "failed": 4, "records": 4, "inserted": 4, "skipped": 0}
+    assert read_readings(spark, store.readings).count() == 4
+    with pytest.raises(ValueError):
+        jobs.month_backfill(spark, store, grid, "2025-13", dt.datetime(2025, 3, 18), fake)

@@ -73,16 +73,6 @@ def current_versions(raw: DataFrame) -> DataFrame:
     return raw.join(broadcast_if_small(superseded_generations(raw)), "generation", "left_anti")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy parsing when the scan gave fewer tasks.
-
-    A large archive has many files and splits, so this only acts on small inputs (a single
-    big row group), where one task would otherwise parse everything.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def _chosen_index(indexes: Column) -> Column:
     preferred = F.filter(indexes, lambda i: i["code"] == F.lit(config.PREFERRED_CODE))
     return F.coalesce(F.get(preferred, 0), F.get(indexes, 0))
@@ -111,7 +101,6 @@ def parse_payloads(objects: DataFrame, parse_when: Column | None = None) -> Data
     and ``hours`` (the kept hours, for 'ok' and 'no_hours'). Payloads are parsed only where
     the name is readable, or where ``parse_when`` says.
     """
-    objects = spread(objects)
     cond = parse_when if parse_when is not None else (F.col("json_name") & F.col("name_ok"))
     payload = F.col("payload")
     trimmed = F.trim(payload)

@@ -21,5 +21,6 @@ def read_archive_folder(spark: SparkSession, root: str) -> DataFrame:
                      F.col("_metadata.file_modification_time").alias("fetched_at")))
     path = F.regexp_replace("uri", r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "")
     name = F.when(path.startswith(root_path), F.substring(path, len(root_path) + 1, 1 << 20)).otherwise(path)
-    return files.select(F.unix_micros("fetched_at").alias("generation"), name.alias("object_name"),
-                        "fetched_at", "payload")
+    from .tables import spread_scan
+    return spread_scan(files).select(F.unix_micros("fetched_at").alias("generation"), name.alias("object_name"),
+                                     "fetched_at", "payload")

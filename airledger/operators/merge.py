@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from .. import config
 from ..functions.coerce import fractional_aqi, integral_aqi, parse_instant
-from ..session import broadcast_if_small, cut_lineage
+from ..session import cut_lineage
 
 KEY = list(config.KEY)
 READING_COLUMNS = ["latitude", "longitude", "datetime", "aqi", "aqi_code", "category"]
@@ -42,8 +42,9 @@ def stored_keys_among(stored: DataFrame, candidates: DataFrame) -> DataFrame:
     the stored rows are only scanned and probed, never shuffled.
     """
     keys = candidates.select(*KEY).distinct()
-    lo, hi = keys.agg(F.min(F.unix_micros("datetime")), F.max(F.unix_micros("datetime"))).first()
-    if lo is None:
+    lo, hi, count = keys.agg(F.min(F.unix_micros("datetime")), F.max(F.unix_micros("datetime")),
+                             F.count(F.lit(1))).first()
+    if not count:
         return stored.select(*KEY).limit(0)
     # Only stored rows inside the candidates' time range can match: the range reaches the
     # Parquet scan and, on the month-partitioned table, prunes month partitions.
@@ -51,7 +52,8 @@ def stored_keys_among(stored: DataFrame, candidates: DataFrame) -> DataFrame:
     window = stored.where(F.col("datetime").between(start, end))
     if "month" in stored.columns:
         window = window.where(F.col("month").between(F.date_format(start, "yyyy-MM"), F.date_format(end, "yyyy-MM")))
-    return window.select(*KEY).join(broadcast_if_small(keys), KEY, "left_semi").distinct()
+    side = F.broadcast(keys) if count <= config.BROADCAST_ROW_LIMIT else keys
+    return window.select(*KEY).join(side, KEY, "left_semi").distinct()
 
 
 def new_records(records: DataFrame, stored: DataFrame) -> DataFrame:

@@ -444,3 +444,10 @@ def lookup_stream_monitor(spark: SparkSession, base: str) -> DataFrame:
 def place_trend(spark: SparkSession, base: str) -> DataFrame:
     """Per place: monthly median and mean trend (least-squares slope per month), 3+ months."""
     return ranking.place_trend(location_stats(spark, base))
+
+
+def rotation_balance(spark: SparkSession, base: str) -> DataFrame:
+    """Per rotation group: lines, usable lines, rounded points and stored rows per point."""
+    from .operators import planning
+    t = Tables(spark, base)
+    return planning.rotation_balance(t.grid_points, t.hourly_readings)

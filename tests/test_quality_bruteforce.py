@@ -87,3 +87,22 @@ def test_load_audit(spark, scale):
         want[run.run_id] = (counts["objects"], counts["rejected"], counts["records"], counts["inserted"])
     got = {r.run_id: (r.objects, r.rejected_objects, r.records, r.inserted) for r in queries.load_audit(spark, base).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_rotation_balance(spark, scale):
+    base = data_dir(scale)
+    grid = pd.read_parquet(f"{base}/grid_points.parquet")
+    df = _readings(base)
+    per_point = Counter()
+    for (lat, lon), n in df.groupby(["latitude", "longitude"]).size().items():
+        per_point[(round(lat, 5), round(lon, 5))] += n
+    want = {}
+    for g in range(4):
+        lines = grid[grid.loc_idx % 4 == g]
+        ok = lines.dropna(subset=["latitude", "longitude"])
+        points = {(round(a, 5), round(b, 5)) for a, b in zip(ok.latitude, ok.longitude)}
+        rows = sum(per_point[p] for p in points)
+        want[g] = (len(lines), len(ok), len(points), rows)
+    got = {r.grp: (r.lines, r.usable, r.points, r.readings) for r in queries.rotation_balance(spark, base).collect()}
+    assert got == want

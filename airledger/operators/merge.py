@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from .. import config
 from ..functions.coerce import fractional_aqi, integral_aqi, parse_instant
-from ..session import cut_lineage
+from ..session import broadcast_if_small, cut_lineage
 
 KEY = list(config.KEY)
 READING_COLUMNS = ["latitude", "longitude", "datetime", "aqi", "aqi_code", "category"]
@@ -70,7 +70,9 @@ def ordered_merge(records: DataFrame, stored: DataFrame) -> DataFrame:
     # Materialised once: it feeds both the first-batch aggregate and the join back to it.
     fresh = cut_lineage(new_records(ok, stored))
     first = fresh.groupBy(*KEY).agg(F.min("batch_id").alias("first_batch"))
-    return (fresh.join(first, KEY).where(F.col("batch_id") == F.col("first_batch"))
+    # One row per new key: broadcast when proven small, so a hot key's many records are
+    # probed where they lie instead of being shuffled into one task.
+    return (fresh.join(broadcast_if_small(first), KEY).where(F.col("batch_id") == F.col("first_batch"))
             .select("batch_id", *READING_COLUMNS))
 
 

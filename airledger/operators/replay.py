@@ -131,16 +131,23 @@ def null_repair_candidates(stored: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 def stored_vs_archive(stored: DataFrame, raw: DataFrame) -> DataFrame:
-    """Keys in both where the current archive's value or code matches no stored copy."""
+    """Keys in both where the current archive's value or code matches no stored copy.
+
+    Stored copies are folded per key first (value and code sets are tiny), so the join with
+    the archive is one row to one row whatever the number of copies of a hot key.
+    """
     records = archive.flatten_records(archive.loadable_objects(raw))
     latest = records.groupBy(*KEY).agg(F.max_by(F.struct("aqi", "aqi_code", "generation"),
                                                 F.struct(F.col("generation"), -F.col("hour"))).alias("r"))
     latest = latest.select(*KEY, F.col("r.aqi").alias("archive_aqi"), F.col("r.aqi_code").alias("archive_code"),
                            F.col("r.generation").alias("generation"))
-    joined = stored.select(*KEY, "aqi", "aqi_code").join(latest, KEY)
-    return (joined.groupBy(*KEY, "archive_aqi", "archive_code", "generation").agg(
+    copies = stored.groupBy(*KEY).agg(
         F.min("aqi").alias("stored_min"), F.max("aqi").alias("stored_max"),
-        F.bool_or(F.col("aqi").eqNullSafe(F.col("archive_aqi"))).alias("aqi_match"),
-        F.bool_or(F.col("aqi_code").eqNullSafe(F.col("archive_code"))).alias("code_match"))
-        .where(~F.col("aqi_match") | ~F.col("code_match"))
-        .select(*KEY, "stored_min", "stored_max", "archive_aqi", "archive_code", "generation"))
+        F.collect_set("aqi").alias("aqis"), F.bool_or(F.col("aqi").isNull()).alias("null_aqi"),
+        F.collect_set("aqi_code").alias("codes"), F.bool_or(F.col("aqi_code").isNull()).alias("null_code"))
+    aqi_match = F.when(F.col("archive_aqi").isNull(), F.col("null_aqi")).otherwise(
+        F.array_contains("aqis", F.col("archive_aqi")))
+    code_match = F.when(F.col("archive_code").isNull(), F.col("null_code")).otherwise(
+        F.array_contains("codes", F.col("archive_code")))
+    return (copies.join(latest, KEY).where(~aqi_match | ~code_match)
+            .select(*KEY, "stored_min", "stored_max", "archive_aqi", "archive_code", "generation"))

@@ -106,3 +106,33 @@ def test_rotation_balance(spark, scale):
         want[g] = (len(lines), len(ok), len(points), rows)
     got = {r.grp: (r.lines, r.usable, r.points, r.readings) for r in queries.rotation_balance(spark, base).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_stored_vs_archive(spark, scale):
+    base = data_dir(scale)
+    raw = pd.read_parquet(f"{base}/raw_responses.parquet")
+    newest = raw.loc[raw.groupby("object_name")["generation"].idxmax()]
+    latest = {}
+    for o in newest.sort_values("generation").itertuples():
+        coords = _coords(o.object_name)
+        if not o.object_name.endswith(".json") or coords is None:
+            continue
+        for when, aqi, code, _ in _parse(o.payload) or []:
+            key = (coords[0], coords[1], when)
+            if key not in latest or latest[key][2] < o.generation:
+                latest[key] = (aqi, code, o.generation)
+    df = _readings(base)
+    want = {}
+    for key, g in df.groupby(["latitude", "longitude", "datetime"]):
+        if key not in latest:
+            continue
+        aqi, code, gen = latest[key]
+        aqis = [None if pd.isna(v) else int(v) for v in g.aqi]
+        codes = [None if pd.isna(v) else v for v in g.aqi_code]
+        if aqi not in aqis or code not in codes:
+            vals = [v for v in aqis if v is not None]
+            want[key] = (min(vals) if vals else None, max(vals) if vals else None, aqi, code, gen)
+    got = {(r.latitude, r.longitude, r.datetime): (r.stored_min, r.stored_max, r.archive_aqi, r.archive_code, r.generation)
+           for r in queries.stored_vs_archive(spark, base).collect()}
+    assert got == want

@@ -136,3 +136,36 @@ def test_stored_vs_archive(spark, scale):
     got = {(r.latitude, r.longitude, r.datetime): (r.stored_min, r.stored_max, r.archive_aqi, r.archive_code, r.generation)
            for r in queries.stored_vs_archive(spark, base).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_rebuild_and_null_repair(spark, scale):
+    base = data_dir(scale)
+    raw = pd.read_parquet(f"{base}/raw_responses.parquet").sort_values("generation")
+    first = {}
+    for o in raw.itertuples():
+        coords = _coords(o.object_name)
+        if not o.object_name.endswith(".json") or coords is None:
+            continue
+        for when, aqi, code, cat in _parse(o.payload) or []:
+            first.setdefault((coords[0], coords[1], when), (aqi, code, cat, o.generation))
+    got = {(r.latitude, r.longitude, r.datetime): (r.aqi, r.aqi_code, r.category, r.generation)
+           for r in queries.rebuild_readings_from_archive(spark, base).collect()}
+    assert got == first
+    newest = raw.loc[raw.groupby("object_name")["generation"].idxmax()].sort_values("generation", ascending=False)
+    best = {}
+    for o in newest.itertuples():
+        coords = _coords(o.object_name)
+        if not o.object_name.endswith(".json") or coords is None:
+            continue
+        for when, aqi, _, _ in _parse(o.payload) or []:
+            if aqi is not None:
+                best.setdefault((coords[0], coords[1], when), (aqi, o.generation))
+    df = _readings(base)
+    want = {}
+    for key, g in df.groupby(["latitude", "longitude", "datetime"]):
+        if g.aqi.isna().all() and key in best:
+            want[key] = (len(g), *best[key])
+    got_nulls = {(r.latitude, r.longitude, r.datetime): (r.stored_rows, r.archive_aqi, r.generation)
+                 for r in queries.null_repair_candidates(spark, base).collect()}
+    assert got_nulls == want

@@ -90,3 +90,36 @@ def geohash(lat, lon, length: int = config.GEOHASH_LENGTH) -> Column:
     base32 = F.lpad(F.conv(bits, 2, 32), length, "0")
     code = F.translate(F.lower(base32), "0123456789abcdefghijklmnopqrstuv", GEOHASH_ALPHABET)
     return F.when(_c(lat).isNull() | _c(lon).isNull(), F.lit(None).cast("string")).otherwise(code)
+
+
+def _spread_bits(v: Column) -> Column:
+    """Move bit i of a 32-bit value to bit 2i (Morton spreading with the usual masks)."""
+    for shift, mask in ((16, 0x0000FFFF0000FFFF), (8, 0x00FF00FF00FF00FF), (4, 0x0F0F0F0F0F0F0F0F),
+                        (2, 0x3333333333333333), (1, 0x5555555555555555)):
+        v = F.shiftleft(v, shift).bitwiseOR(v).bitwiseAND(F.lit(mask))
+    return v
+
+
+def with_geohash(df, lat: str = "latitude", lon: str = "longitude", out: str = "geohash",
+                 length: int = config.GEOHASH_LENGTH):
+    """Add the same geohash as ``geohash()`` with integer arithmetic only.
+
+    The cell numbers, the interleaved code and the characters are computed in successive
+    projections, so each is evaluated once per row and the whole chain stays in generated
+    code.
+    """
+    total = 5 * length
+    lon_bits, lat_bits = (total + 1) // 2, total // 2
+    x = F.least(F.greatest(F.floor((F.col(lon) + 180.0) / 360.0 * float(2**lon_bits)), F.lit(0)),
+                F.lit(2**lon_bits - 1)).cast("long")
+    y = F.least(F.greatest(F.floor((F.col(lat) + 90.0) / 180.0 * float(2**lat_bits)), F.lit(0)),
+                F.lit(2**lat_bits - 1)).cast("long")
+    # Longitude bits land on even positions, latitude bits on odd ones (35 bits for 7 chars).
+    staged = df.withColumn("_gx", x).withColumn("_gy", y)
+    staged = staged.withColumn("_gcode", _spread_bits(F.col("_gx")).bitwiseOR(
+        F.shiftleft(_spread_bits(F.col("_gy")), 1)))
+    chars = [F.substring(F.lit(GEOHASH_ALPHABET),
+                         (F.shiftright(F.col("_gcode"), 5 * (length - 1 - j)).bitwiseAND(31) + 1).cast("int"), 1)
+             for j in range(length)]
+    code = F.when(F.col(lat).isNull() | F.col(lon).isNull(), F.lit(None).cast("string")).otherwise(F.concat(*chars))
+    return staged.withColumn(out, code).drop("_gx", "_gy", "_gcode")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from .. import config
-from ..functions.geo import geohash
+from ..functions.geo import with_geohash
 from ..functions.timefns import month_key, month_label
 
 STAT_COLUMNS = ["timeframe", "latitude", "longitude", "geohash", "p50_aqi", "p10_aqi", "p01_aqi", "avg_aqi",
@@ -85,8 +85,8 @@ def stats_from_histogram(hist: DataFrame) -> DataFrame:
                              F.aggregate("h", init, step).alias("q"))
     avg = F.col("total").cast("double") / n.cast("double")
     share = F.col("excellent").cast("double") / n.cast("double")
-    return scanned.select(
-        "timeframe", "latitude", "longitude", geohash("latitude", "longitude").alias("geohash"),
+    return with_geohash(scanned).select(
+        "timeframe", "latitude", "longitude", "geohash",
         F.col("q.p50").alias("p50_aqi"), F.col("q.p10").alias("p10_aqi"), F.col("q.p01").alias("p01_aqi"),
         avg.alias("avg_aqi"), share.alias("share_ge80"), n.cast("long").alias("point_count"),
         sort_key(F.col("q.p50"), F.col("q.p10"), F.col("q.p01"), avg, n).alias("sort_key"))
@@ -113,8 +113,8 @@ def approx_location_stats(readings: DataFrame, accuracy: int = 10000) -> DataFra
         F.count_if(F.col("aqi") >= config.EXCELLENT_THRESHOLD).alias("excellent"))
     p50, p10, p01 = (F.get("q", i).cast("long") for i in range(3))
     n = F.col("point_count")
-    return agg.select(
-        "timeframe", "latitude", "longitude", geohash("latitude", "longitude").alias("geohash"),
+    return with_geohash(agg).select(
+        "timeframe", "latitude", "longitude", "geohash",
         p50.alias("p50_aqi"), p10.alias("p10_aqi"), p01.alias("p01_aqi"), "avg_aqi",
         (F.col("excellent").cast("double") / n.cast("double")).alias("share_ge80"), n.cast("long").alias("point_count"),
         sort_key(p50, p10, p01, F.col("avg_aqi"), n).alias("sort_key"))

@@ -66,10 +66,10 @@ def month_to_month_change(spark: SparkSession, base: str) -> DataFrame:
 
 def geohash_tags(spark: SparkSession, base: str) -> DataFrame:
     """Every distinct stored place with its 7-character geohash and row count."""
-    from .functions.geo import geohash
+    from .functions.geo import with_geohash
     readings = Tables(spark, base).hourly_readings
-    return (readings.groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("readings"))
-            .select("latitude", "longitude", geohash("latitude", "longitude").alias("geohash"), "readings"))
+    places = readings.groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("readings"))
+    return with_geohash(places).select("latitude", "longitude", "geohash", "readings")
 
 
 # ------------------------------------------------------------------ the published map

@@ -131,3 +131,15 @@ def test_place_trend_matches_least_squares(spark, sf001):
         x = np.array([p[0] for p in pts], float)
         assert abs(np.polyfit(x, np.array([p[1] for p in pts], float), 1)[0] - got[k].p50_slope) < 1e-9
         assert abs(np.polyfit(x, np.array([p[2] for p in pts], float), 1)[0] - got[k].avg_slope) < 1e-9
+
+
+def test_geohash_forms_agree(spark):
+    import random
+    from airledger.functions.geo import geohash, with_geohash
+    random.seed(7)
+    pts = [(40.7128, -74.006), (0.0, 0.0), (90.0, 180.0), (-90.0, -180.0), (None, 1.0)] + [
+        (round(random.uniform(-90, 90), 5), round(random.uniform(-180, 180), 5)) for _ in range(2000)]
+    df = spark.createDataFrame(pts, "latitude double, longitude double")
+    rows = with_geohash(df).select("geohash", geohash("latitude", "longitude").alias("g2")).collect()
+    assert all(r.geohash == r.g2 for r in rows)
+    assert rows[0].geohash == "dr5regw" and rows[2].geohash == "zzzzzzz" and rows[4].geohash is None

@@ -52,8 +52,8 @@ def ensure_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names storage every executor can reach. Only when it is
-    unset (a local session, as in tests) is a fresh local folder created and registered.
+    On a cluster this setting names storage every executor can reach, and it must be set.
+    Only a local session (as in tests) without it gets a fresh local folder.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -64,6 +64,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     root = tempfile.mkdtemp(prefix="airledger-checkpoints-")
     sc.setCheckpointDir(root)
     return root

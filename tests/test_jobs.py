@@ -126,3 +126,18 @@ def test_month_backfill_job(spark, tmp_path):
     assert read_readings(spark, store.readings).count() == 4
     with pytest.raises(ValueError):
         jobs.month_backfill(spark, store, grid, "2025-13", dt.datetime(2025, 3, 18), fake)
+
+
+def test_single_document(spark):
+    t = Tables(spark, data_dir("sf0.001"))
+    st = stats.location_stats(t.hourly_readings)
+    locations = stats.map_locations(st)
+    manifest = stats.manifest(st, F.lit(dt.datetime(2026, 1, 1)))
+    from airledger.sinks.mapdoc import single_document
+    doc = json.loads(single_document(locations, manifest).first().document)
+    assert doc["version"] == "1.1.0-ranked" and doc["generated_at_utc"].startswith("2026-01-01T00:00:00")
+    assert doc["timeframes"][-1] == "All Time" and len(doc["locations"]) == locations.count()
+    places = [(p["latitude"], p["longitude"]) for p in doc["locations"]]
+    assert places == sorted(places)
+    with pytest.raises(ValueError):
+        single_document(locations, manifest, max_locations=1)

@@ -91,3 +91,30 @@ def test_lookup_archive_reconcile(spark, scale):
     got = {r.request_id: (r.object_name, r.versions, r.found)
            for r in queries.lookup_archive_reconcile(spark, base).collect()}
     assert got == want
+
+
+def _parse_float_prefix(text):
+    """Longest leading decimal number of trimmed text, as a browser's parseFloat reads it."""
+    import re
+    m = re.match(r"[+-]?(Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)", text.strip(), re.ASCII)
+    if not m:
+        return None
+    token = m.group(0)
+    return float(token.replace("Infinity", "inf"))
+
+
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_coord_text_validation(spark, scale):
+    base = data_dir(scale)
+    inputs = pd.read_parquet(f"{base}/coord_inputs.parquet")
+    want = {}
+    for r in inputs.itertuples():
+        parts = ("" if r.coord_text is None else r.coord_text).split(",")
+        if len(parts) != 2:
+            want[r.input_id] = (None, None, "wrong_parts")
+            continue
+        lat, lon = (_parse_float_prefix(p) for p in parts)
+        ok = lat is not None and lon is not None and -90 <= lat <= 90 and -180 <= lon <= 180
+        want[r.input_id] = (lat, lon, "ok") if ok else (None, None, "invalid")
+    got = {r.input_id: (r.latitude, r.longitude, r.status) for r in queries.coord_text_validation(spark, base).collect()}
+    assert got == want

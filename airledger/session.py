@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -89,3 +90,19 @@ def broadcast_if_small(df: DataFrame, limit: int = config.BROADCAST_ROW_LIMIT) -
     broadcast at run time from measured sizes.
     """
     return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
+
+
+@contextmanager
+def scratch_table(df: DataFrame, name: str):
+    """Store ``df`` as a compressed table in the shared checkpoint folder while the block runs.
+
+    For large intermediate results that several queries read; the folder is removed after it,
+    so nothing lazy may leave the block.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    try:
+        yield df.sparkSession.read.schema(df.schema).parquet(path)
+    finally:
+        folder = df.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)

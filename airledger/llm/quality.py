@@ -1,10 +1,10 @@
 """Document quality by a linear classifier on naive-Bayes-scaled n-gram indicators.
 
 Features are the distinct byte n-grams (3 and 5 bytes) and the word pairs of a text, hashed to
-2**17 places; all pairs that repeat a word are one feature. Each indicator is scaled by the log ratio of its frequency in good and in bad
-documents; a linear model with hinge loss is fitted on the scaled vectors by dual coordinate
-descent, and a logistic curve fitted on documents left out of that turns margins into
-probabilities.
+2**17 places; runs that repeat one word count as the same few features whatever the word. Each
+indicator is scaled by the log ratio of its frequency in good and in bad documents; a linear
+model with hinge loss is fitted on the scaled vectors by dual coordinate descent, and a logistic
+curve fitted on documents left out of that turns margins into probabilities.
 
 Fitting uses at most ``TRAINING_ROWS`` labelled documents (chosen by hash, half of them per
 label where there are enough); scoring covers every document. Defined cases: null and empty
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .words import _powers, cut, mix, over_texts
 
-TRAINING_ROWS = 8_000
+TRAINING_ROWS = 3_000
 THRESHOLD = 0.3
 PLACES = 1 << 17
 _u = np.uint64
@@ -40,7 +40,10 @@ def _features(batch: pa.RecordBatch) -> list[np.ndarray]:
         grams.append(mix(rolled + _u(n)) >> _u(47))
     pair_at, pairs = words.windows(2)
     pairs = mix(pairs) >> _u(47)
-    pairs[words.hash[pair_at] == words.hash[pair_at + 1]] = 0   # "the same word again", whatever the word
+    # Runs of one word are features of their own, whatever the word: twice, three times, more.
+    again = words.hash[pair_at] == words.hash[pair_at + 1]
+    twice = again & np.append(again[1:], False)
+    pairs[again], pairs[twice], pairs[twice & np.append(twice[1:], False)] = 0, 1, 2
     texts = batch.column("text").cast(pa.large_string()).fill_null("")
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset: texts.offset + len(texts) + 1]
     bounds = bounds - bounds[0]
@@ -65,7 +68,7 @@ def _fit(vectors: list[np.ndarray], labels: np.ndarray, passes: int = 12, cost:
     scaled = []
     for places in vectors:   # unit length, so that long documents do not dominate
         x = ratio[places]
-        scaled.append(x / max(np.sqrt(x @ x), 1e-9))
+        scaled.append((x / max(np.sqrt(x @ x), 1e-9)).astype(np.float32))
     sign = np.where(labels == 1, 1.0, -1.0)
     share = np.bincount(labels, minlength=2) / len(labels)
     bound = cost / (2 * share[labels])
@@ -117,6 +120,7 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple:
     if len(set(y.tolist())) < 2:
         return None, float(y.mean()) if len(y) else 0.5
     x = [np.frombuffer(r[2], np.int32) for r in rows]
+    del rows
     fold = np.random.default_rng(3).permutation(len(y)) % 4 == 0
     if len(set(y[~fold].tolist())) < 2 or len(set(y[fold].tolist())) < 2:
         fold[:] = False

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 # Rows per Arrow batch for long texts: keeps a batch of 100 kB texts near 50 MB.
 BATCH_ROWS = 512
 
@@ -40,7 +40,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     if len(_tables["up"]) < n:
         for name, base in (("up", _BASE), ("down", _INVERSE)):
-            steps = np.full(max(n, 2 * SLICE_BYTES), base)
+            steps = np.full(max(n, SLICE_BYTES * 5 // 4), base)
             steps[0] = 1
             _tables[name] = np.cumprod(steps)
     return _tables["up"], _tables["down"]

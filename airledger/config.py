@@ -1,5 +1,7 @@
 """Constants of the data model and the jobs' default parameters."""
 
+from typing import NamedTuple
+
 # Index code preferred when a response hour carries several indexes (case-sensitive).
 PREFERRED_CODE = "uAQI"
 
@@ -40,10 +42,24 @@ ALL_TIME = "All Time"
 # Share of places shown on the map by default, in percent.
 DEFAULT_TOP_PERCENT = 25
 
-# Lookup retry policies: attempts and the HTTP statuses that are retried.
+# HTTP statuses of a lookup that are retried.
 RETRYABLE_STATUSES = (429, 503, 504)
-WEEKLY_MAX_ATTEMPTS = 5
-BACKFILL_MAX_ATTEMPTS = 10
+
+
+class RetryPolicy(NamedTuple):
+    """Attempts of a lookup, and the shortest and longest back-off between them in seconds."""
+
+    attempts: int
+    first_delay: float
+    longest_delay: float
+
+
+WEEKLY_RETRIES = RetryPolicy(5, 1.0, 30.0)
+BACKFILL_RETRIES = RetryPolicy(10, 5.0, 120.0)
+
+# Tasks that requests are dealt to, and requests a task has under way at once.
+LOOKUP_TASKS = 64
+LOOKUPS_AT_ONCE = 16
 
 # Folder of the raw response archive inside the object store.
 ARCHIVE_ROOT = "raw_responses/"

@@ -28,22 +28,30 @@ def parse_instant(text) -> Column:
     return F.when(t.rlike(_INSTANT), with_seconds.try_cast("timestamp"))
 
 
+_WHOLE = r"^[+-]?[0-9]+$"
+_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def number_of(text) -> Column:
-    """Finite double value of numeric text, else null ('n/a', '', 'NaN')."""
-    d = F.trim(_c(text)).try_cast("double")
-    return F.when(~F.isnan(d) & (F.abs(d) < F.lit(9.2e18)), d)
+    """Double value of decimal text, else null ('n/a', '', 'NaN', '72d')."""
+    t = F.trim(_c(text))
+    return F.when(t.rlike(_NUMBER), t.try_cast("double"))
 
 
 def integral_aqi(text) -> Column:
-    """Index value of text holding an integral number ('72', '72.0'), else null."""
-    d = number_of(text)
-    return F.when(d == F.floor(d), d.cast("long"))
+    """Index value of text holding an integral number ('72', '72.0'), else null.
+
+    Plain digits are read as they are, so no value loses its last digits; numbers beyond 64
+    bits give null.
+    """
+    t, d = F.trim(_c(text)), number_of(text)
+    return F.when(t.rlike(_WHOLE), t.try_cast("long")).when((d == F.floor(d)) & (F.abs(d) < F.lit(2.0 ** 63)), d.try_cast("long"))
 
 
 def fractional_aqi(text) -> Column:
     """True when text holds a number with a fractional part ('72.5'), which the loader rejects."""
     d = number_of(text)
-    return F.coalesce(d != F.floor(d), F.lit(False))
+    return F.coalesce((F.abs(d) < F.lit(2.0 ** 53)) & (d != F.floor(d)), F.lit(False))
 
 
 def archive_object_name(start, lat, lon) -> Column:

@@ -5,6 +5,8 @@ All work on UTC timestamps; the session zone must be UTC (see ``session.ensure_u
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, functions as F
 
 from .. import config
@@ -79,9 +81,19 @@ def page_of(ts) -> Column:
     return F.floor((F.dayofmonth(_c(ts)) - 1) / config.PAGE_DAYS).cast("int")
 
 
-def within_day_end(ts) -> Column:
-    """True unless the time of day lies after 23:59:59 (a page's last instant)."""
-    return F.pmod(F.unix_micros(_c(ts)), F.lit(86_400_000_000)) <= F.lit(86_399_000_000)
+def within_page(ts) -> Column:
+    """True unless a timestamp lies after 23:59:59 on the last day of its page.
+
+    Every other instant of a month belongs to the page of its day.
+    """
+    t = _c(ts)
+    last_day = (F.dayofmonth(t) % config.PAGE_DAYS == 0) | (F.to_date(t) == F.last_day(t))
+    return ~last_day | (F.pmod(F.unix_micros(t), F.lit(86_400_000_000)) <= F.lit(86_399_000_000))
+
+
+def utc(moment: _dt.datetime) -> _dt.datetime:
+    """A time without zone is UTC, whatever zone the driver's machine is in."""
+    return moment.replace(tzinfo=_dt.timezone.utc) if moment.tzinfo is None else moment
 
 
 def folder_stamp(ts) -> Column:

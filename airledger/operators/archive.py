@@ -17,7 +17,7 @@ from .. import config, schemas
 from ..functions.coerce import fractional_aqi, integral_aqi, parse_instant
 from ..session import broadcast_if_small
 
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _FOLDER_STAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}-[0-9]{2}-[0-9]{2}Z$"
 
 RECORD_COLUMNS = ["latitude", "longitude", "datetime", "aqi", "aqi_code", "category"]
@@ -81,7 +81,8 @@ def _chosen_index(indexes: Column) -> Column:
 def _hour_entry(h: Column, pos: Column) -> Column:
     """Check and coerce one element of ``hoursInfo``."""
     indexes = h["indexes"]
-    stamp = h["dateTime"]
+    # A time that is not text is no time: such an hour is skipped, not refused.
+    stamp = F.when(F.schema_of_variant(h["dateTime"]) == "STRING", F.try_variant_get(h["dateTime"], "$", "string"))
     usable = (F.coalesce(stamp != F.lit(""), F.lit(False))
               & F.coalesce(F.size(indexes) > 0, F.lit(False)))
     chosen = _chosen_index(indexes)
@@ -102,14 +103,13 @@ def parse_payloads(objects: DataFrame, parse_when: Column | None = None) -> Data
     the name is readable, or where ``parse_when`` says.
     """
     cond = parse_when if parse_when is not None else (F.col("json_name") & F.col("name_ok"))
-    payload = F.col("payload")
-    trimmed = F.trim(payload)
-    # parse_json accepts trailing text after a complete document; a document must end where it began.
-    closed = ((~trimmed.startswith("{") | trimmed.endswith("}"))
-              & (~trimmed.startswith("[") | trimmed.endswith("]")))
-    with_doc = objects.select("*", F.when(cond, F.try_parse_json(payload)).alias("_doc"))
-    json_ok = F.col("_doc").isNotNull() & closed
-    hours = F.when(json_ok, F.try_variant_get(F.col("_doc"), "$.hoursInfo", schemas.HOURS_DDL))
+    # The parser ignores text after a complete document. As the first of two array elements a
+    # payload parses only if it is exactly one document, whatever white space surrounds it.
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit(',"#end#"]')))
+    with_doc = objects.select("*", F.when(cond, pair).alias("_doc"))
+    json_ok = (F.coalesce(F.try_variant_get(F.col("_doc"), "$[1]", "string") == "#end#", F.lit(False))
+               & F.try_variant_get(F.col("_doc"), "$[2]", "string").isNull())
+    hours = F.when(json_ok, F.try_variant_get(F.col("_doc"), "$[0].hoursInfo", schemas.HOURS_DDL))
     entries = F.filter(F.transform(hours, _hour_entry), lambda e: e["usable"])
     parsed = with_doc.select("*", json_ok.alias("json_ok"), entries.alias("entries")).drop("_doc")
     counted = parsed.select(

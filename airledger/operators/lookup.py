@@ -10,6 +10,7 @@ from __future__ import annotations
 import random
 import time
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, functions as F
 
@@ -101,15 +102,16 @@ def retry_delays(max_attempts: int, first: float, cap: float, factor: float = 2.
 
 
 def fetch_requests(requests: DataFrame, lookup: Callable[[float, float, str, str], tuple[int, str]],
-                   max_attempts: int = config.WEEKLY_MAX_ATTEMPTS, first_delay: float = 1.0,
-                   max_delay: float = 30.0, concurrency: int | None = None,
+                   max_attempts: int = config.WEEKLY_RETRIES.attempts, first_delay: float = 1.0,
+                   max_delay: float = 30.0, at_once: int = config.LOOKUPS_AT_ONCE, concurrency: int | None = None,
                    sleep: Callable[[float], None] = time.sleep) -> DataFrame:
     """Send every request to ``lookup(lat, lon, start, end) -> (status, body)`` with retries.
 
     ``requests`` needs ``request_id, latitude, longitude, start_time, end_time`` (the period
     as ``YYYY-MM-DDTHH:MM:SSZ`` text) and ``object_name``. Statuses 429, 503 and 504 are
     retried up to ``max_attempts``; other failures and exhausted retries give a row with no
-    payload instead of failing the job. ``concurrency`` bounds the tasks calling the
+    payload instead of failing the job. Each task has ``at_once`` requests under way;
+    ``concurrency`` bounds the tasks calling the
     service at once by repartitioning the requests. A task retried by Spark repeats its
     calls, so answers should be archived (written) before anything parses them.
     """
@@ -121,25 +123,27 @@ def fetch_requests(requests: DataFrame, lookup: Callable[[float, float, str, str
 
     def run(batches: Iterator) -> Iterator:
         import pandas as pd
-        for pdf in batches:
-            out = []
-            for row in pdf.itertuples(index=False):
-                delays = retry_delays(max_attempts, first_delay, max_delay)
-                status, body, error, attempt = None, None, None, 0
-                for attempt in range(1, max_attempts + 1):
-                    try:
-                        status, body = lookup(row.latitude, row.longitude, row.start_time, row.end_time)
-                        error = None
-                    except Exception as exc:  # a transport error counts as unavailable
-                        status, body, error = 503, None, repr(exc)
-                    if status == 200 or status not in retryable or attempt == max_attempts:
-                        break
-                    sleep(delays[attempt - 1])
-                ok = status == 200
-                out.append((row.request_id, row.latitude, row.longitude, row.start_time, row.end_time,
-                            row.object_name, int(status), attempt, body if ok else None,
-                            None if ok else (error or f"status {status}")))
-            yield pd.DataFrame(out, columns=[c.split()[0] for c in FETCH_SCHEMA.split(", ")])
+
+        def send(row) -> tuple:
+            delays = retry_delays(max_attempts, first_delay, max_delay)
+            status, body, error, attempt = None, None, None, 0
+            for attempt in range(1, max_attempts + 1):
+                try:
+                    status, body = lookup(row.latitude, row.longitude, row.start_time, row.end_time)
+                    error = None
+                except Exception as exc:  # a transport error counts as unavailable
+                    status, body, error = 503, None, repr(exc)
+                if status == 200 or status not in retryable or attempt == max_attempts:
+                    break
+                sleep(delays[attempt - 1])
+            ok = status == 200
+            return (row.request_id, row.latitude, row.longitude, row.start_time, row.end_time, row.object_name, int(status),
+                    attempt, body if ok else None, None if ok else (error or f"status {status}"))
+
+        with ThreadPoolExecutor(at_once) as pool:
+            for pdf in batches:
+                yield pd.DataFrame(list(pool.map(send, pdf.itertuples(index=False))),
+                                   columns=[c.split()[0] for c in FETCH_SCHEMA.split(", ")])
 
     return src.mapInPandas(run, FETCH_SCHEMA)
 

@@ -57,7 +57,12 @@ def stored_keys_among(stored: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def new_records(records: DataFrame, stored: DataFrame) -> DataFrame:
-    """Records whose key the stored table does not hold; repeats are all kept."""
+    """Records whose key the stored table does not hold; repeats are all kept.
+
+    The records are materialised first: they are read for their time range, for their keys
+    and for the result, and parsing an archive three times costs more than storing it once.
+    """
+    records = cut_lineage(records)
     return records.join(stored_keys_among(stored, records), KEY, "left_anti")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, functions as F
 from .. import config
 from ..functions.coerce import coordinate_check
 from ..functions.geo import round_binary
-from ..functions.timefns import month_key
+from ..functions.timefns import month_key, utc
 from ..session import broadcast_if_small
 
 KEY = list(config.KEY)
@@ -96,6 +96,7 @@ def period_readings(readings: DataFrame, start, end) -> DataFrame:
     month predicate prunes partitions too.
     """
     from ..sinks.store import READING_COLUMNS, restrict_months
+    start, end = utc(start), utc(end)
     rows = restrict_months(readings, start, end)
     rows = rows.where((F.col("datetime") >= F.lit(start)) & (F.col("datetime") <= F.lit(end)))
     return rows.select(*READING_COLUMNS)

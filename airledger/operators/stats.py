@@ -8,6 +8,8 @@ yields nearest-rank percentiles, means and shares exactly.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from .. import config
@@ -45,10 +47,12 @@ def sort_key(p50: Column, p10: Column, p01: Column, avg: Column, count: Column)
         return F.coalesce(c.cast("long"), F.lit(0).cast("long"))
 
     n = z(count)
-    key = (z(p50) * F.lit(10**8) + z(p10) * F.lit(10**6) + z(p01) * F.lit(10**4)
-           + z(F.round(F.coalesce(avg, F.lit(0.0)), 0)) * F.lit(100) + F.least(n, F.lit(99).cast("long")))
-    penalty = F.when(n < config.CONFIDENCE_MIN_POINTS, F.lit(config.LOW_CONFIDENCE_PENALTY)).otherwise(F.lit(0))
-    return (key - penalty).cast("long")
+    parts = [F.try_multiply(z(p50), F.lit(10**8)), F.try_multiply(z(p10), F.lit(10**6)), F.try_multiply(z(p01), F.lit(10**4)),
+             F.try_multiply(F.round(F.coalesce(avg, F.lit(0.0)), 0).try_cast("long"), F.lit(100)),
+             F.least(n, F.lit(99).cast("long")),
+             F.when(n < config.CONFIDENCE_MIN_POINTS, F.lit(-config.LOW_CONFIDENCE_PENALTY)).otherwise(F.lit(0))]
+    # A place with an outsize value has no key instead of failing the whole job.
+    return reduce(F.try_add, parts).cast("long")
 
 
 def _rank_target(k: int, n: Column) -> Column:

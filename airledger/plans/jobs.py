@@ -13,10 +13,10 @@ import datetime as _dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from .. import config
-from ..functions.timefns import request_stamp
+from ..functions.timefns import request_stamp, utc
 from ..operators import archive, lookup, merge, planning, replay, stats
 from ..session import cut_lineage, ensure_utc
 from ..sinks.mapdoc import write_map_document
@@ -106,14 +106,21 @@ def replay_archive(spark: SparkSession, store: Store, raw: DataFrame, prefix: st
 def archive_answers(answers: DataFrame, path: str, fetched_at: _dt.datetime) -> DataFrame:
     """Append successful answers to the archive table (one version per answer).
 
-    Generations are the write time in microseconds plus a row id unique within the write,
-    so a later write of a name (days later) gets a higher generation and the newest
-    version stands. Returns the archived rows.
+    Generations are the write time in microseconds plus the row's number within the write, so
+    a later write of a name gets a higher generation and the newest version stands. Returns
+    the archived rows.
     """
+    fetched_at = utc(fetched_at)
     stamp = int(fetched_at.timestamp() * 1_000_000)
-    ok = answers.where(F.col("status") == 200).select(
-        (F.lit(stamp) + F.monotonically_increasing_id()).alias("generation"),
-        "object_name", F.lit(fetched_at).cast("timestamp").alias("fetched_at"), "payload")
+    ok = cut_lineage(answers.where(F.col("status") == 200).select(
+        F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("row"),
+        "object_name", F.lit(fetched_at).cast("timestamp").alias("fetched_at"), "payload"))
+    # Rows before each partition: a table as short as the number of partitions.
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ok.groupBy("part").agg(F.count("*").alias("n"), F.min("row").alias("first")).select(
+        "part", "first", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    ok = ok.join(F.broadcast(parts), "part").select(
+        (F.lit(stamp) + F.col("before") + F.col("row") - F.col("first")).alias("generation"), "object_name", "fetched_at", "payload")
     ok = cut_lineage(ok)
     ok.write.mode("append").parquet(path)
     return ok
@@ -121,7 +128,7 @@ def archive_answers(answers: DataFrame, path: str, fetched_at: _dt.datetime) ->
 
 def ingest_answers(spark: SparkSession, store: Store, requests: DataFrame,
                    fetch: Callable[[float, float, str, str], tuple[int, str]], now: _dt.datetime,
-                   max_attempts: int) -> dict:
+                   policy: config.RetryPolicy) -> dict:
     """Fetch, archive, parse from the archive and merge.
 
     Returns the load audit: requests sent, answers fetched and archived, requests that
@@ -129,7 +136,8 @@ def ingest_answers(spark: SparkSession, store: Store, requests: DataFrame,
     """
     if store.archive is None:
         raise ValueError("an archive folder is required to ingest answers")
-    answers = cut_lineage(lookup.fetch_requests(requests, fetch, max_attempts=max_attempts))
+    answers = cut_lineage(lookup.fetch_requests(
+        requests, fetch, policy.attempts, policy.first_delay, policy.longest_delay))
     written = archive_answers(answers, store.archive, now)
     records = cut_lineage(replay.answered_records(requests, written))
     fresh = merge.new_records(records, read_readings(spark, store.readings, with_month=True))
@@ -145,9 +153,9 @@ def weekly_ingest(spark: SparkSession, store: Store, grid: DataFrame, now: _dt.d
     """One weekly rotation: a quarter of the grid, the month-end window, archive, merge,
     then always refresh the map. Returns the load audit of ``ingest_answers``."""
     ensure_utc(spark)
-    run = spark.createDataFrame([(0, "weekly", now)], "run_id long, run_kind string, started_at timestamp")
-    requests = lookup.weekly_requests(run, grid)
-    audit = ingest_answers(spark, store, requests, fetch, now, config.WEEKLY_MAX_ATTEMPTS)
+    run = spark.createDataFrame([(0, "weekly", utc(now))], "run_id long, run_kind string, started_at timestamp")
+    requests = lookup.weekly_requests(run, grid).repartition(config.LOOKUP_TASKS, "request_id")
+    audit = ingest_answers(spark, store, requests, fetch, now, config.WEEKLY_RETRIES)
     refresh_map(spark, store)
     return audit
 
@@ -163,12 +171,12 @@ def month_backfill(spark: SparkSession, store: Store, grid: DataFrame, month: st
     stored = read_readings(spark, store.readings)
     pending = cut_lineage(planning.pending_requests(grid, stored, month))
     requests = pending.select(
-        (F.col("page").cast("long") * F.lit(1 << 40) + F.col("loc_idx")).alias("request_id"), "batch",
+        (F.col("page").cast("long") * F.lit(1 << 40) + F.col("loc_idx")).alias("request_id"), "page", "batch",
         "latitude", "longitude", request_stamp("start_time").alias("start_time"),
         request_stamp("end_time").alias("end_time"), "object_name")
-    # Each batch of 1,000 lines is one unit of work for the lookup.
-    requests = requests.repartition("batch")
-    audit = ingest_answers(spark, store, requests, fetch, now, config.BACKFILL_MAX_ATTEMPTS)
+    # Each batch of 1,000 lines of a page is one unit of work for the lookup.
+    requests = requests.repartition(config.LOOKUP_TASKS, "page", "batch")
+    audit = ingest_answers(spark, store, requests, fetch, now, config.BACKFILL_RETRIES)
     planned = planning.request_plan(grid, month).count()
     audit["skipped"] = planned - audit["requests"]
     refresh_map(spark, store)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from . import config
 from .operators import archive, ranking, stats
-from .session import scratch_path
+from .session import cut_lineage, scratch_path
 from .sources.tables import Tables
 
 
@@ -49,7 +49,7 @@ def location_rank(spark: SparkSession, base: str) -> DataFrame:
 def top_percent_locations(spark: SparkSession, base: str, timeframe: str = config.ALL_TIME,
                           pct: int = 7) -> DataFrame:
     """The top ``pct`` percent of places of one timeframe by the map's row-count rule."""
-    ranks = ranking.ranked(location_stats(spark, base))
+    ranks = ranking.ranked(location_stats(spark, base).where(F.col("timeframe") == timeframe))
     return ranking.top_percent(ranks, timeframe, pct).select("rank", "latitude", "longitude", "sort_key",
                                                              "p50_aqi", "point_count")
 
@@ -88,7 +88,7 @@ def map_manifest(spark: SparkSession, base: str, generated_at: _dt.datetime | No
 def _published_copy(spark: SparkSession, base: str) -> str:
     from .sinks.mapdoc import write_map_document
     path = scratch_path(spark, "map-document")
-    st = location_stats(spark, base)
+    st = cut_lineage(location_stats(spark, base))   # read twice, computed once
     write_map_document(stats.map_locations(st), stats.manifest(st, F.current_timestamp()), path)
     return path
 

@@ -47,7 +47,7 @@ COORD_INPUTS = _struct(("input_id", LongType()), ("entered_at", TimestampType())
 # quoted numbers and placeholders such as "n/a" can be told apart by the coercion rules.
 INDEX = _struct(("code", StringType()), ("aqi", StringType()), ("category", StringType()))
 HOUR = _struct(("dateTime", StringType()), ("indexes", ArrayType(INDEX)))
-HOURS_DDL = "array<struct<dateTime:string,indexes:array<struct<code:string,aqi:string,category:string>>>>"
+HOURS_DDL = "array<struct<dateTime:variant,indexes:array<struct<code:string,aqi:string,category:string>>>>"
 
 METRICS = _struct(("p50_aqi", LongType()), ("p10_aqi", LongType()), ("p01_aqi", LongType()),
                   ("avg_aqi", DoubleType()), ("share_ge80", DoubleType()), ("point_count", LongType()),

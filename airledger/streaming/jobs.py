@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from .. import schemas
+from .. import config, schemas
 from ..operators import archive, merge, replay, stats
 from ..session import cut_lineage, ensure_utc
 from ..sinks.mapdoc import write_map_document
@@ -64,11 +64,12 @@ def archive_ingest(spark: SparkSession, source: str, readings: str, log: str, qu
                    baseline: DataFrame | None = None):
     """Ingest archive versions as they land in ``source`` (Parquet files of the archive table).
 
-    Files are taken in arrival order, which is generation order. Each micro-batch parses
-    every version it holds, drops keys the readings table already has (including rows this
-    stream inserted earlier), keeps the lowest generation and first hour per new key,
-    appends those rows to the readings table under the load ``archive-stream-<batch>``, and
-    records them with their generation in ``log``. Rejected objects and hours go to
+    Each micro-batch parses every version it holds, drops keys that were stored before the
+    stream, keeps the lowest generation and first hour per key and records them in ``log``.
+    Keys no other batch has inserted are appended to the readings table under the load
+    ``archive-stream-<batch>``; a batch that runs again after a failure replaces its own rows.
+    Where versions of a key arrive out of order, the insert-only readings table keeps the first
+    to arrive and ``ingested_rows`` gives the lowest generation. Rejected objects and hours go to
     ``quarantine``. A restart resumes after the last committed batch. ``baseline`` holds
     readings stored outside ``readings`` (an older snapshot) whose keys also count as stored.
     """
@@ -77,13 +78,13 @@ def archive_ingest(spark: SparkSession, source: str, readings: str, log: str, qu
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = cut_lineage(archive.loadable_objects(batch, newest_only=False).drop("payload"))
         archive.quarantine(parsed).write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
-        stored = read_readings(spark, readings)
+        load = f"archive-stream-{batch_id}"
+        stored = read_readings(spark, readings, without_loads="archive-stream-%")
         if baseline is not None:
             stored = stored.unionByName(baseline.select(*stored.columns))
-        fresh = replay.first_occurrence(merge.new_records(archive.flatten_records(parsed), stored))
-        fresh = cut_lineage(fresh)
-        fresh.write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
-        append_readings(fresh, readings, load_id=f"archive-stream-{batch_id}")
+        found = cut_lineage(replay.first_occurrence(merge.new_records(archive.flatten_records(parsed), stored)))
+        found.write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
+        append_readings(merge.new_records(found, read_readings(spark, readings, without_loads=load)), readings, load_id=load)
 
     writer = (_stream(spark, source, schemas.RAW_RESPONSES, files_per_trigger).writeStream
               .foreachBatch(per_batch).option("checkpointLocation", checkpoint))
@@ -92,7 +93,10 @@ def archive_ingest(spark: SparkSession, source: str, readings: str, log: str, qu
 
 def ingested_rows(spark: SparkSession, log: str) -> DataFrame:
     """Rows the archive ingest inserted, with the generation that supplied each."""
-    return _batches(spark, log, INGEST_LOG_SCHEMA).drop("batch")
+    rows = _batches(spark, log, INGEST_LOG_SCHEMA).drop("batch")
+    rest = [c for c in rows.columns if c not in config.KEY]
+    return rows.groupBy(*config.KEY).agg(F.min_by(F.struct(*rest), "generation").alias("first")).select(
+        *[c if c in config.KEY else f"first.{c}" for c in rows.columns])
 
 
 # ------------------------------------------------------------------ incremental statistics

@@ -1,7 +1,7 @@
 """Remove repeated passages: every 20-word window that occurs earlier in the corpus goes.
 
 A word is removed when some window covering it also starts earlier (in a document of smaller
-id, or earlier in the same one). Windows are compared by 128 bits of Rabin-Karp hashes and
+id, or earlier in the same one). Windows are compared by 96 bits of Rabin-Karp hashes and
 counted with Spark aggregations; overlapping repeated windows merge into maximal intervals.
 
 Most windows are unique, so they are screened first. The smallest hash among a window's
@@ -54,7 +54,8 @@ def _anchor_lists(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _windows(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """One row per window whose anchor is among the row's ``repeated`` ones."""
+    """One row per window whose anchor is among the row's ``repeated`` ones; ``again`` tells that
+    the window occurs earlier in the same document."""
     words = cut(batch.column("text"))
     starts, anchor, _ = _anchors(words)
     repeated = batch.column("repeated")
@@ -65,12 +66,16 @@ def _windows(batch: pa.RecordBatch) -> pa.RecordBatch:
         mine = slice(first[i], first[i + 1])
         wanted[mine] = np.isin(signed(anchor[mine]), repeated[i].values.to_numpy(zero_copy_only=False))
     starts, text = starts[wanted], text[wanted]
+    hash_a = span_hashes(words.hash, starts, starts + WINDOW)
+    hash_b = (span_hashes(mix(words.hash ^ _u(0xABCDEF)), starts, starts + WINDOW) >> _u(32)).astype(np.uint32).view(np.int32)
+    order = np.lexsort((starts, hash_b, hash_a, text))   # equal windows of a document side by side, the first one first
+    again = np.zeros(len(order), bool)
+    again[order[1:]] = np.logical_and.reduce([x[order[1:]] == x[order[:-1]] for x in (text, hash_a, hash_b)])
     ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
     return pa.record_batch({
         "doc_id": pa.array(ids[text], pa.int64()),
         "start": pa.array(starts - words.first[text], pa.int32()),
-        "hash_a": pa.array(signed(span_hashes(words.hash, starts, starts + WINDOW))),
-        "hash_b": pa.array(signed(span_hashes(mix(words.hash ^ _u(0xABCDEF)), starts, starts + WINDOW))),
+        "hash_a": pa.array(signed(hash_a)), "hash_b": pa.array(hash_b), "again": pa.array(again),
     })
 
 
@@ -105,18 +110,18 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     the ``removed`` intervals as word positions."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     named = docs.where("doc_id is not null")
-    anchors = cut_lineage(over_texts(named, _anchor_lists, "doc_id long, anchors array<long>"))
-    each = anchors.select("doc_id", F.explode("anchors").alias("anchor"))
-    repeated = cut_lineage(each.groupBy("anchor").count().where("count > 1").select("anchor"))
-    wanted = cut_lineage(each.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("repeated")))
-    windows = over_texts(named.join(wanted, "doc_id"), _windows, "doc_id long, start int, hash_a long, hash_b long",
+    with scratch_table(over_texts(named, _anchor_lists, "doc_id long, anchors array<long>"), "anchors") as anchors:
+        each = anchors.select("doc_id", F.explode("anchors").alias("anchor"))
+        repeated = cut_lineage(each.groupBy("anchor").count().where("count > 1").select("anchor"))
+        wanted = cut_lineage(each.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("repeated")))
+    windows = over_texts(named.join(wanted, "doc_id"), _windows, "doc_id long, start int, hash_a long, hash_b int, again boolean",
                          ("doc_id", "text", "repeated"))
     with scratch_table(windows, "windows") as windows:
-        place = F.struct("doc_id", "start")
-        first = cut_lineage(windows.groupBy("hash_a", "hash_b").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                            .where("first <> last").drop("last"))
-        later = cut_lineage(windows.join(first, ["hash_a", "hash_b"]).where(place > F.col("first"))
-                            .groupBy("doc_id").agg(F.collect_set("start").alias("starts")))
+        once = windows.where("not again").drop("again")
+        first = cut_lineage(once.groupBy("hash_a", "hash_b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                            .where("first < last").drop("last"))
+        later = cut_lineage(once.join(first, ["hash_a", "hash_b"]).where("doc_id > first").select("doc_id", "start")
+                            .union(windows.where("again").select("doc_id", "start")).groupBy("doc_id").agg(F.collect_set("start").alias("starts")))
     return over_texts(docs.join(later, "doc_id", "left"), _kept, "doc_id long, n_words long, n_removed long, "
                       "text string, removed array<struct<start:int,end:int>>", ("doc_id", "text", "starts"))
 

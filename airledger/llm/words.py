@@ -116,7 +116,9 @@ def lists(values: np.ndarray, first: np.ndarray) -> pa.Array:
 
 
 def small_batches(spark: SparkSession) -> None:
-    """Send texts to Python in batches of at most ``BATCH_ROWS`` rows, as some are very long."""
+    """Send texts to Python in batches of at most ``BATCH_ROWS`` rows, as some are very long, and
+    remove the shuffle files of each query when it ends, as operators run several in a row."""
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
     if not 0 < int(spark.conf.get(key)) <= BATCH_ROWS:
         spark.conf.set(key, str(BATCH_ROWS))

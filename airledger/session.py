@@ -100,7 +100,7 @@ def scratch_table(df: DataFrame, name: str):
     so nothing lazy may leave the block.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     try:
         yield df.sparkSession.read.schema(df.schema).parquet(path)
     finally:

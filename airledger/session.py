@@ -106,3 +106,15 @@ def scratch_table(df: DataFrame, name: str):
     finally:
         folder = df.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
         folder.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def stored_table(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` under the checkpoint folder and read it back with its real size.
+
+    For loops that join their own results: a checkpoint keeps the size estimated for its plan,
+    and such estimates multiply with every join until planning takes longer than running. The
+    files stay until the checkpoint folder is cleared.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from ..session import cut_lineage
+from ..session import cut_lineage, stored_table
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -14,8 +14,8 @@ def components(links: DataFrame) -> DataFrame:
     smaller ones, are re-attached to the smallest id it sees. Links turn into stars in a
     logarithmic number of passes. Null ends are ignored.
     """
-    edges = cut_lineage(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                        .distinct())
+    edges = stored_table(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                         .distinct(), "links")
     while not edges.isEmpty():
         both = edges.union(edges.select("b", "a"))
         least = cut_lineage(both.groupBy("a").agg(F.min("b").alias("root")))   # apart, so that hubs can be split
@@ -26,6 +26,6 @@ def components(links: DataFrame) -> DataFrame:
         if least.where("n > 1").isEmpty() and inner.isEmpty():   # every node hangs on one root
             return least.select(F.col("a").alias("id"), F.col("root").alias("component")).union(
                 least.select("root", "root").distinct())
-        edges = cut_lineage(larger.join(least, "a").where("b <> root").select(
-            F.col("b").alias("a"), F.col("root").alias("b")).union(least.select("a", "root")).distinct())
+        edges = stored_table(larger.join(least, "a").where("b <> root").select(
+            F.col("b").alias("a"), F.col("root").alias("b")).union(least.select("a", "root")).distinct(), "links")
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))

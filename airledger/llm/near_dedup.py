@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..session import cut_lineage
+from ..session import cut_lineage, stored_table
 from .links import components
 from .words import cut, lists, mix, over_texts, signed, span_hashes
 
@@ -132,8 +132,8 @@ def _similar(buckets: DataFrame, texts: DataFrame) -> DataFrame:
     """Links that connect all similar documents sharing a bucket ``(bucket, doc_id)``.
 
     Comparing all pairs of a bucket is avoided: its members are first compared with one
-    leader. Buckets with members that found no common leader go on without those that have
-    led, with twice as many leaders each time, until nothing is left to compare.
+    leader. Buckets whose members are then in different components go on without those that
+    have led, with twice as many leaders each time, until nothing is left to compare.
     """
     links, sets, leaders = None, None, 1
     groups = buckets.withColumn("group", F.col("doc_id"))
@@ -144,21 +144,21 @@ def _similar(buckets: DataFrame, texts: DataFrame) -> DataFrame:
                             .where("n > 1 and low <> high").select("bucket", "n", "leader"))
         if links is not None and sizes.isEmpty():
             return links
-        rows = cut_lineage(groups.join(sizes, "bucket").withColumn(
+        rows = stored_table(groups.join(sizes, "bucket").withColumn(
             "leads", (F.col("doc_id") == F.col("leader")) |
-            (F.pmod(F.xxhash64("doc_id", "bucket"), F.col("n")) < leaders - 1)).drop("n", "leader"))
+            (F.pmod(F.xxhash64("doc_id", "bucket"), F.col("n")) < leaders - 1)).drop("n", "leader"), "buckets")
         if sets is None:
             sets = _shingle_sets(texts, rows.select("doc_id").distinct())
         lead = rows.where("leads").select("bucket", F.col("doc_id").alias("b"), F.col("group").alias("of"))
         pairs = rows.join(lead, "bucket").where("group <> of").select(
             F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct()
-        found = cut_lineage(pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
+        found = stored_table(pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
                             .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
-                            .where(common >= SIMILARITY * (F.size("x") + F.size("y") - common)).select("a", "b"))
+                            .where(common >= SIMILARITY * (F.size("x") + F.size("y") - common)).select("a", "b"), "similar")
         links = found if links is None else links.union(found)
-        nearest = links.groupBy(F.col("a").alias("doc_id")).agg(F.min("b").alias("near"))
-        groups = rows.where("not leads").select("bucket", "doc_id").join(nearest, "doc_id", "left").select(
-            "bucket", "doc_id", F.coalesce("near", "doc_id").alias("group"))
+        part = cut_lineage(components(links).withColumnRenamed("id", "doc_id"))
+        groups = rows.where("not leads").select("bucket", "doc_id").join(part, "doc_id", "left").select(
+            "bucket", "doc_id", F.coalesce("component", "doc_id").alias("group"))
         leaders *= 2
 
 

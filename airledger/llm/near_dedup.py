@@ -5,7 +5,12 @@ ignored); two documents are near copies when their weighted Jaccard similarity i
 Darts are thrown by hash into the region ``[0, weight) x [0, rank limit)`` of every shingle,
 so equal shingles of two documents receive equal darts; each signature coordinate keeps the
 dart of lowest rank. Signatures then agree in a coordinate with probability equal to the
-similarity. Documents sharing a band of coordinates are compared exactly.
+similarity. Documents sharing a band of coordinates are compared by their whole signatures;
+where the estimate leaves any doubt, by their shingles.
+
+A bucket of documents that share a band never turns into all its pairs. Its members are first
+compared with one leader. Only buckets that still hold documents of different classes are then
+searched, in blocks, for links between those classes; one class of any size is left out.
 
 Defined cases: a document of one to four words is one shingle; texts without words but not
 null are copies of each other; a null text is its own class; rows that share a ``doc_id`` are
@@ -17,16 +22,20 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..session import cut_lineage, stored_table
-from .links import components
-from .words import cut, lists, mix, over_texts, signed, span_hashes
+from .links import components, smallest_reached
+from .words import Words, cut, lists, mix, over_texts, signed, span_hashes
 
 SHINGLE = 5
 SIMILARITY = 0.8
-BANDS, ROWS = 32, 4   # a pair at 0.8 shares no band with probability 5e-8
+BANDS, ROWS = 56, 6   # a pair at 0.8 shares no band with probability 4e-8
+# Five standard deviations of the similarity that a signature estimates at the threshold.
+DOUBT = 5 * math.sqrt(SIMILARITY * (1 - SIMILARITY) / (BANDS * ROWS))
+BLOCK = 1000
 
 _u = np.uint64
 _POISSON = np.cumsum([math.exp(-1) / math.factorial(j) for j in range(18)])
@@ -69,97 +78,132 @@ def dart_signature(elements: np.ndarray, weights: np.ndarray, size: int) -> np.n
         limit *= 2
 
 
-def _shingles(words, i: int, at: np.ndarray, hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Shingle hashes of text ``i``; a shorter text is one shingle."""
-    if first[i + 1] > first[i]:
-        return hashes[first[i]:first[i + 1]]
-    return span_hashes(words.hash, words.first[i:i + 1], words.first[i + 1:i + 2])
+def _shingles(words: Words) -> list[np.ndarray]:
+    """Shingle hashes of every text, repeats included; a text of one to four words is one shingle."""
+    at, hashes = words.windows(SHINGLE)
+    first = np.searchsorted(at, words.first)
+    short = span_hashes(words.hash, words.first[:-1], words.first[1:])
+    return [hashes[a:b] if b > a else short[i:i + (words.first[i + 1] > words.first[i])]
+            for i, (a, b) in enumerate(zip(first, first[1:]))]
 
 
 def _signatures(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Two hashes of each text's words, its band values, and one byte per signature coordinate."""
     words = cut(batch.column("text"), folded=True)
-    at, hashes = words.windows(SHINGLE)
-    first = np.searchsorted(at, words.first)
+    shingles = _shingles(words)
     whole = span_hashes(words.hash, words.first[:-1], words.first[1:])
     check = span_hashes(mix(words.hash ^ _u(0xABCDEF)), words.first[:-1], words.first[1:])
-    bands, counts = [], []
-    for i in range(len(batch)):
-        if words.first[i + 1] == words.first[i]:
-            counts.append(0)
-            continue
-        shingle, times = np.unique(_shingles(words, i, at, hashes, first), return_counts=True)
-        signature = dart_signature(shingle, times.astype(np.float64), BANDS * ROWS).reshape(BANDS, ROWS)
-        start = np.arange(BANDS) * ROWS
-        bands.append(span_hashes(signature.ravel(), start, start + ROWS))
-        counts.append(BANDS)
+    start = np.arange(BANDS) * ROWS
+    bands, counts, sketches = [np.zeros(0, _u)], [0], []
+    for found in shingles:
+        if len(found):
+            shingle, times = np.unique(found, return_counts=True)
+            signature = dart_signature(shingle, times.astype(np.float64), BANDS * ROWS)
+            bands.append(span_hashes(signature, start, start + ROWS))
+            sketches.append(signature.astype(np.uint8).tobytes())
+        else:
+            sketches.append(b"")
+        counts.append(BANDS if len(found) else 0)
     null = batch.column("text").is_null()
     return pa.record_batch({
         "doc_id": batch.column("doc_id"),
         "text_a": pa.array(signed(whole), mask=null.to_numpy(zero_copy_only=False)),
         "text_b": pa.array(signed(check)),
-        "bands": lists(signed(np.concatenate(bands) if bands else np.zeros(0, _u)),
-                       np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])),
+        "bands": lists(signed(np.concatenate(bands)), np.cumsum(counts)),
+        "sketch": pa.array(sketches, pa.binary()),
     })
 
 
-def _weighted_sets(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Each document's shingles, repeats told apart by their count, as a plain set."""
-    words = cut(batch.column("text"), folded=True)
-    at, hashes = words.windows(SHINGLE)
-    first = np.searchsorted(at, words.first)
-    sets = []
-    for i in range(len(batch)):
-        if words.first[i + 1] == words.first[i]:
-            sets.append(np.zeros(0, _u))
-            continue
-        x = np.sort(_shingles(words, i, at, hashes, first))
-        fresh = np.flatnonzero(np.concatenate([[True], x[1:] != x[:-1]]))
-        nth = np.arange(len(x)) - np.repeat(fresh, np.diff(np.append(fresh, len(x))))
-        sets.append(mix(x + nth.astype(_u)) if nth.any() else mix(x))
-    return pa.record_batch({
-        "doc_id": batch.column("doc_id"),
-        "shingles": lists(signed(np.concatenate(sets)), np.concatenate([[0], np.cumsum([len(x) for x in sets])])),
-    })
-
-
-def _shingle_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``(doc_id, shingles)`` of the wanted documents."""
-    return cut_lineage(over_texts(texts.join(wanted, "doc_id", "left_semi"), _weighted_sets,
-                                  "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]))
-
-
-def _similar(buckets: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links that connect all similar documents sharing a bucket ``(bucket, doc_id)``.
-
-    Comparing all pairs of a bucket is avoided: its members are first compared with one
-    leader. Buckets whose members are then in different components go on without those that
-    have led, with twice as many leaders each time, until nothing is left to compare.
+def _estimate(equal: np.ndarray) -> np.ndarray:
+    """Similarity by the number of equal signature bytes, of which 1 in 256 is equal by chance."""
+    return (equal / (BANDS * ROWS) - 1 / 256) / (1 - 1 / 256)
+
+
+def _sketched(batches):
+    """``(a, b, sure)`` for the pairs ``(a, b, x, y)`` whose sketches x and y may belong to near copies."""
+    for batch in batches:
+        x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(len(batch), -1) for c in "xy")
+        near = _estimate((x == y).sum(axis=1)) if len(batch) else np.zeros(0)
+        yield pa.record_batch({"a": batch.column("a"), "b": batch.column("b"), "sure": pa.array(near >= SIMILARITY + DOUBT)}
+                              ).filter(pa.array(near >= SIMILARITY - DOUBT))
+
+
+def _similar(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The pairs ``(a, b, text, other)`` whose texts reach the similarity, by all their shingles."""
+    linked = []
+    for x, y in zip(*(_shingles(cut(batch.column(c), folded=True)) for c in ("text", "other"))):
+        (x, n), (y, m) = np.unique(x, return_counts=True), np.unique(y, return_counts=True)
+        _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
+        common = np.minimum(n[i], m[j]).sum()
+        linked.append(bool(common >= SIMILARITY * (n.sum() + m.sum() - common)))
+    return batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+
+
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` among the pairs ``(a, b, sure)``; texts are read for the doubtful ones only."""
+    read = (pairs.where("not sure").select("a", "b").distinct()
+            .join(texts.select(F.col("doc_id").alias("a"), "text"), "a")
+            .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other")), "b"))
+    return pairs.where("sure").select("a", "b").union(over_texts(read, _similar, "a long, b long", ("a", "b", "text", "other")))
+
+
+def _between_classes(group: pd.DataFrame) -> pd.DataFrame:
+    """Pairs ``(a, b, sure)`` that may link different classes inside one pair of blocks."""
+    ids, classes, block = (group[c].to_numpy() for c in ("doc_id", "class", "block"))
+    x = np.frombuffer(b"".join(group["sketch"]), np.uint8).reshape(len(group), -1)
+    equal = np.zeros((len(x), len(x)), np.uint16)
+    for column in x.T.copy():
+        equal += column[:, None] == column[None, :]
+    near = _estimate(equal)
+    near[classes[:, None] == classes[None, :]] = 0
+    if group["one"].iloc[0] != group["two"].iloc[0]:
+        near[block[:, None] == block[None, :]] = 0
+    root = smallest_reached(near >= SIMILARITY + DOUBT, ids)
+    a, b = np.nonzero(np.triu((near >= SIMILARITY - DOUBT) & (root[:, None] != root[None, :])))
+    moved = root != ids
+    return pd.DataFrame({"a": np.concatenate([ids[moved], ids[a]]), "b": np.concatenate([root[moved], ids[b]]),
+                         "sure": np.arange(moved.sum() + len(a)) < moved.sum()})
+
+
+def _mixed_buckets(buckets: DataFrame, part: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Pairs ``(a, b, sure)`` between different classes of ``part`` that share a bucket.
+
+    The largest class of a bucket is compared with the other members only, never with itself.
     """
-    links, sets, leaders = None, None, 1
-    groups = buckets.withColumn("group", F.col("doc_id"))
-    common = F.size(F.array_intersect("x", "y"))
-    while True:
-        sizes = cut_lineage(groups.groupBy("bucket").agg(F.count("*").alias("n"), F.min("doc_id").alias("leader"),
-                                                         F.min("group").alias("low"), F.max("group").alias("high"))
-                            .where("n > 1 and low <> high").select("bucket", "n", "leader"))
-        if links is not None and sizes.isEmpty():
-            return links
-        rows = stored_table(groups.join(sizes, "bucket").withColumn(
-            "leads", (F.col("doc_id") == F.col("leader")) |
-            (F.pmod(F.xxhash64("doc_id", "bucket"), F.col("n")) < leaders - 1)).drop("n", "leader"), "buckets")
-        if sets is None:
-            sets = _shingle_sets(texts, rows.select("doc_id").distinct())
-        lead = rows.where("leads").select("bucket", F.col("doc_id").alias("b"), F.col("group").alias("of"))
-        pairs = rows.join(lead, "bucket").where("group <> of").select(
-            F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct()
-        found = stored_table(pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
-                            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
-                            .where(common >= SIMILARITY * (F.size("x") + F.size("y") - common)).select("a", "b"), "similar")
-        links = found if links is None else links.union(found)
-        part = cut_lineage(components(links).withColumnRenamed("id", "doc_id"))
-        groups = rows.where("not leads").select("bucket", "doc_id").join(part, "doc_id", "left").select(
-            "bucket", "doc_id", F.coalesce("component", "doc_id").alias("group"))
-        leaders *= 2
+    rows = stored_table(buckets.join(part.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("class")), "buckets")
+    mixed = (rows.groupBy("bucket", "class").agg(F.count("*").alias("n"), F.sum(F.xxhash64("doc_id").cast("decimal(20)")).alias("sum"))
+             .groupBy("bucket").agg(F.max(F.struct("n", "class")).alias("main"), F.sum("n").alias("n"), F.sum("sum").alias("members"))
+             .where("n > main.n").dropDuplicates(["n", "members"])   # buckets of the same documents are searched once
+             .select("bucket", F.col("main.class").alias("main"), F.ceil((F.col("n") - F.col("main.n")) / BLOCK).alias("others"),
+                     F.ceil(F.col("main.n") / BLOCK).alias("mains")))
+    # Blocks of other members come first; each meets every block, those of the main class meet only them.
+    place = F.xxhash64("doc_id", "bucket")
+    is_main = F.col("class") == F.col("main")
+    dealt = (rows.join(cut_lineage(mixed), "bucket").withColumn("block", F.when(
+        is_main, F.col("others") + F.pmod(place, "mains")).otherwise(F.pmod(place, "others")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.when(is_main, F.col("others")).otherwise(
+            F.col("others") + F.col("mains")) - 1)))
+        .select("bucket", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "block", "doc_id", "class"))
+    return cut_lineage(dealt.join(sketches, "doc_id").groupBy("bucket", "one", "two")
+                       .applyInPandas(_between_classes, "a long, b long, sure boolean").distinct())
+
+
+def _components_of_texts(copies: DataFrame, texts: DataFrame) -> DataFrame:
+    """``(id, component)`` of all near copies among the different texts ``(doc_id, bands, sketch)``."""
+    banded = copies.select("doc_id", F.posexplode("bands").alias("band", "value")).select(
+        F.xxhash64("band", "value").alias("bucket"), "doc_id")
+    shared = banded.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
+    buckets = stored_table(banded.join(shared.where("leader < last").drop("last"), "bucket"), "buckets")
+    sketches = copies.select("doc_id", "sketch")
+    led = (buckets.where("doc_id <> leader").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()
+           .join(sketches.select(F.col("doc_id").alias("a"), F.col("sketch").alias("x")), "a")
+           .join(sketches.select(F.col("doc_id").alias("b"), F.col("sketch").alias("y")), "b"))
+    pairs = cut_lineage(led.mapInArrow(_sketched, "a long, b long, sure boolean"))
+    part = cut_lineage(components(_verified(pairs, texts)))
+    # The leader of a bucket has met all its members.
+    more = _mixed_buckets(buckets.where("n > 2 and doc_id <> leader").select("bucket", "doc_id"), part, sketches)
+    return components(part.select(F.col("id").alias("a"), F.col("component").alias("b")).union(_verified(more, texts)))
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -170,16 +214,15 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     compared once.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    signatures = cut_lineage(over_texts(docs, _signatures, "doc_id long, text_a long, text_b long, bands array<long>"))
+    signatures = cut_lineage(over_texts(docs, _signatures, "doc_id long, text_a long, text_b long, bands array<long>, sketch binary"))
     named = signatures.where("doc_id is not null")
-    copies = cut_lineage(named.where("text_a is not null").groupBy("text_a", "text_b").agg(
-        F.min(F.struct("doc_id", "bands")).alias("first")).select("text_a", "text_b", "first.*"))
-    banded = copies.select("doc_id", F.posexplode("bands").alias("band", "value")).select(
-        F.xxhash64("band", "value").alias("bucket"), "doc_id")
-    links = _similar(banded, docs.where("doc_id is not null"))
+    copies = stored_table(named.where("text_a is not null").groupBy("text_a", "text_b").agg(
+        F.min(F.struct("doc_id", "bands", "sketch")).alias("first")).select("text_a", "text_b", "first.*"), "texts")
+    part = _components_of_texts(copies, docs.where("doc_id is not null"))
     same = named.join(copies.select("text_a", "text_b", F.col("doc_id").alias("first")), ["text_a", "text_b"])
     repeated = same.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    part = cut_lineage(components(links.union(repeated)).withColumnRenamed("id", "doc_id"))
+    part = cut_lineage(components(part.select(F.col("id").alias("a"), F.col("component").alias("b")).union(repeated))
+                       .withColumnRenamed("id", "doc_id"))
     return signatures.select("doc_id").join(part, "doc_id", "left").select(
         "doc_id", F.coalesce("component", "doc_id").alias("class_id"),
         F.coalesce(F.col("component") == F.col("doc_id"), F.lit(True)).alias("kept"))

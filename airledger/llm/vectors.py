@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..session import cut_lineage
-from .links import components
+from .links import components, smallest_reached
 
 COSINE = 0.95
 NEAREST, SHARED = 6, 2
@@ -68,13 +68,8 @@ def _compare(group: pd.DataFrame) -> pd.DataFrame:
     np.fill_diagonal(linked, False)
     links = linked @ group["copies"].to_numpy().astype(np.float64)
     held = np.flatnonzero(links > 0)
-    linked, root = linked[np.ix_(held, held)], ids[held].copy()
-    while len(held):   # smallest id reached inside the block
-        least = np.minimum(root, np.where(linked, root[None, :], np.iinfo(np.int64).max).min(axis=1))
-        if (least == root).all():
-            break
-        root = least
-    return pd.DataFrame({"vec_id": ids[held], "links": links[held].astype(np.int64), "root": root})
+    return pd.DataFrame({"vec_id": ids[held], "links": links[held].astype(np.int64),
+                         "root": smallest_reached(linked, ids)[held]})
 
 
 def linked_vectors(vectors: DataFrame) -> DataFrame:

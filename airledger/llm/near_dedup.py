@@ -32,13 +32,14 @@ from .words import Words, cut, lists, mix, over_texts, signed, span_hashes
 
 SHINGLE = 5
 SIMILARITY = 0.8
-BANDS, ROWS = 56, 6   # a pair at 0.8 shares no band with probability 4e-8
+BANDS, ROWS = 48, 6   # a pair at 0.8 shares no band with probability 5e-7
 # Five standard deviations of the similarity that a signature estimates at the threshold.
 DOUBT = 5 * math.sqrt(SIMILARITY * (1 - SIMILARITY) / (BANDS * ROWS))
 BLOCK = 1000
 
 _u = np.uint64
-_POISSON = np.cumsum([math.exp(-1) / math.factorial(j) for j in range(18)])
+# Chances of at most 0, 1, 2... darts in a cell, as parts of 2**64.
+_POISSON = (np.cumsum([math.exp(-1) / math.factorial(j) for j in range(12)]) * 2.0 ** 64).astype(_u)
 
 
 def dart_signature(elements: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
@@ -57,24 +58,20 @@ def dart_signature(elements: np.ndarray, weights: np.ndarray, size: int) -> np.n
     while True:
         rows = np.arange(math.ceil(limit), dtype=_u)
         seeds = mix(cell[:, None] ^ mix(rows + _u(0x51ED27))[None, :]).ravel()
-        darts = np.searchsorted(_POISSON, (seeds >> _u(11)).astype(np.float64) * 2.0 ** -53)
+        darts = np.searchsorted(_POISSON, seeds)
         at = np.repeat(np.arange(len(seeds)), darts)
         nth = np.arange(len(at)) - np.repeat(np.cumsum(darts) - darts, darts)
-        dart = mix(seeds[at] + (nth.astype(_u) + _u(1)) * _u(0x2545F4914F6CDD1D))
-        place = mix(dart + _u(1))   # 24 bits each for the place along rank and weight, 16 for the coordinate
-        owner, rank = np.divmod(at, len(rows))
-        rank = rank + (place >> _u(40)) * 2.0 ** -24
-        hit = rank < limit
+        place = mix(seeds[at] + (nth.astype(_u) + _u(1)) * _u(0x2545F4914F6CDD1D))
+        # 32 bits for the place along the rank, 16 for that along the weight, 16 for the coordinate
+        rank = (at % len(rows)).astype(_u) << _u(32) | place >> _u(32)
+        hit = rank < _u(limit * 2 ** 32)
         if uneven:
-            hit &= column[owner] + (place >> _u(16) & _u(0xFFFFFF)) * 2.0 ** -24 < weights[element[owner]]
-        dart, rank, place = dart[hit], rank[hit], place[hit]
-        order = np.argsort(-rank, kind="stable")
-        signature, filled = np.zeros(size, _u), np.zeros(size, bool)
-        where = ((place & _u(0xFFFF)) % _u(size)).astype(np.int64)[order]
-        signature[where] = dart[order]   # of several darts the last written, of lowest rank, stays
-        filled[where] = True
-        if filled.all():
-            return signature
+            owner = at // len(rows)
+            hit &= column[owner] + (place >> _u(16) & _u(0xFFFF)) * 2.0 ** -16 < weights[element[owner]]
+        found = np.sort((((place & _u(0xFFFF)) % _u(size)) << _u(48) | rank)[hit])
+        lowest = np.flatnonzero(np.diff(found >> _u(48), prepend=_u(size)))
+        if len(lowest) == size:
+            return found[lowest]   # a dart is told by its coordinate and rank
         limit *= 2
 
 
@@ -149,19 +146,24 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _between_classes(group: pd.DataFrame) -> pd.DataFrame:
     """Pairs ``(a, b, sure)`` that may link different classes inside one pair of blocks."""
-    ids, classes, block = (group[c].to_numpy() for c in ("doc_id", "class", "block"))
+    ids, block = group["doc_id"].to_numpy(), group["block"].to_numpy()
+    names, of = np.unique(group["class"].to_numpy(), return_inverse=True)
     x = np.frombuffer(b"".join(group["sketch"]), np.uint8).reshape(len(group), -1)
-    equal = np.zeros((len(x), len(x)), np.uint16)
-    for column in x.T.copy():
-        equal += column[:, None] == column[None, :]
+    one, two = (np.flatnonzero(block == group[c].iloc[0]) for c in ("one", "two"))
+    equal = np.zeros((len(one), len(two)), np.uint16)
+    for p, q in zip(x[one].T.copy(), x[two].T.copy()):
+        equal += p[:, None] == q[None, :]
     near = _estimate(equal)
-    near[classes[:, None] == classes[None, :]] = 0
-    if group["one"].iloc[0] != group["two"].iloc[0]:
-        near[block[:, None] == block[None, :]] = 0
-    root = smallest_reached(near >= SIMILARITY + DOUBT, ids)
-    a, b = np.nonzero(np.triu((near >= SIMILARITY - DOUBT) & (root[:, None] != root[None, :])))
-    moved = root != ids
-    return pd.DataFrame({"a": np.concatenate([ids[moved], ids[a]]), "b": np.concatenate([root[moved], ids[b]]),
+    near[of[one][:, None] == of[two]] = 0
+    # The members of a class are connected, so a sure link of two members joins their classes.
+    i, j = np.nonzero(near >= SIMILARITY + DOUBT)
+    linked = np.zeros((len(names), len(names)), bool)
+    linked[of[one[i]], of[two[j]]] = linked[of[two[j]], of[one[i]]] = True
+    root = smallest_reached(linked, names)
+    i, j = np.nonzero((near >= SIMILARITY - DOUBT) & (root[of[one]][:, None] != root[of[two]]))
+    moved = root != names
+    a, b = ids[one[i]], ids[two[j]]
+    return pd.DataFrame({"a": np.concatenate([names[moved], np.maximum(a, b)]), "b": np.concatenate([root[moved], np.minimum(a, b)]),
                          "sure": np.arange(moved.sum() + len(a)) < moved.sum()})
 
 

@@ -4,7 +4,10 @@ A vector is described by its ``NEAREST`` closest reference points (pivots) and s
 list of each of them. Vectors meeting in a list are candidates when they share at least
 ``SHARED`` pivots; candidates are verified by their cosine in double precision. Pivots are
 drawn by hash from the vectors, about the square root of their number, so lists stay short as
-the table grows; every vector is indexed.
+the table grows; every vector is indexed. A drawn vector closer than ``APART`` to a pivot is
+skipped: otherwise a large cluster supplies many pivots, and its members, each with other
+nearest ones, rarely meet. Vectors that leave too few pivots, as they all point much the same
+way, share one list.
 
 Long lists are cut into blocks of about ``BLOCK`` vectors, and pairs of blocks are compared in
 separate tasks. Of each comparison only link counts and a spanning set of links leave the task.
@@ -26,6 +29,7 @@ from .links import components, smallest_reached
 
 COSINE = 0.95
 NEAREST, SHARED = 6, 2
+APART = 0.8   # cosine
 BLOCK = 1000
 
 
@@ -35,6 +39,16 @@ def _rows(column: pd.Series) -> np.ndarray:
     return x / np.sqrt((x * x).sum(axis=1, keepdims=True))
 
 
+def _spread(points: np.ndarray) -> np.ndarray:
+    """The points in order, without those closer than ``APART`` to one before them that stays."""
+    kept, n = np.empty_like(points), 0
+    for point in points:
+        if not (kept[:n] @ point > APART).any():
+            kept[n] = point
+            n += 1
+    return kept[:n]
+
+
 def _lists(distinct: DataFrame, pivots: dict[int, np.ndarray]) -> DataFrame:
     """``(vec_id, copies, embedding, nearest)``: each vector with its sorted nearest pivots."""
     shared = distinct.sparkSession.sparkContext.broadcast(pivots)   # about sqrt(n) vectors
@@ -43,7 +57,7 @@ def _lists(distinct: DataFrame, pivots: dict[int, np.ndarray]) -> DataFrame:
         for x in batches:
             for size, part in x.groupby(x["embedding"].str.len()):
                 points = shared.value.get(size)
-                if points is None or len(points) < 2 * NEAREST:   # a rare dimension: one list for all
+                if points is None or len(points) < 2 * NEAREST:   # a rare dimension or direction: one list for all
                     found = np.zeros((len(part), 1), np.int32)
                 else:
                     found = np.sort(np.argpartition(-_rows(part["embedding"]) @ points.T, NEAREST, axis=1)[:, :NEAREST])
@@ -84,7 +98,7 @@ def linked_vectors(vectors: DataFrame) -> DataFrame:
                            .select("vec_id", "copies", "embedding"))
     wanted = max(128, int(distinct.count() ** 0.5))
     drawn = distinct.orderBy(F.xxhash64("vec_id"), "vec_id").limit(wanted).select("embedding").toPandas()
-    pivots = {int(size): _rows(part["embedding"]) for size, part in drawn.groupby(drawn["embedding"].str.len())}
+    pivots = {int(size): _spread(_rows(part["embedding"])) for size, part in drawn.groupby(drawn["embedding"].str.len())}
     indexed = cut_lineage(_lists(distinct, pivots))
 
     listed = indexed.select("*", F.size("embedding").alias("dims"), F.explode("nearest").alias("pivot"))

@@ -1,14 +1,16 @@
 """Find credentials in texts, with a random forest that removes false positives.
 
-A pattern proposes long strings of credential characters. A random forest trained on labelled
-findings then judges each by its length, its character transitions (how often the kind of
+A pattern proposes long strings of credential characters, and the whole value that follows a
+credential's name and ``=`` or ``:``, whatever its length and characters. A random forest trained
+on labelled findings then judges each by its length, its character transitions (how often the kind of
 character changes, and how usual its letter pairs are in the corpus), the share of it that
 dictionary words cover, whether it is part of a path or address, and the words before it.
 Letter pairs and the dictionary (the most frequent words) are counted over all documents.
 
 Training uses at most ``TRAINING_FINDINGS`` labelled findings, chosen by hash. Defined cases:
 null and empty texts hold no finding; without labelled findings of both kinds every finding
-counts as a secret; repeated rows repeat their findings.
+counts as a secret; repeated rows repeat their findings; findings may overlap, and masking
+replaces what overlapping secrets cover by one mask.
 """
 
 from __future__ import annotations
@@ -26,6 +28,9 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/=_.@\-]{16,}")
 CREDENTIAL_NAME = re.compile(r"(?i)\b(?:token|secret|passwd|password|api[_-]?key|access[_-]?key|credential)s?\b")
 # Training labels where nobody has labelled findings by hand: a quoted value assigned to a credential's name.
 ASSIGNED = re.compile(CREDENTIAL_NAME.pattern + r"""\s*[:=]\s*["']$""")
+SEPARATOR = re.compile(r"[:=]+>?")
+NAME_BEFORE = re.compile(CREDENTIAL_NAME.pattern + r"""[\\"'\]]*\s*$""")
+VALUE = re.compile(r"""\s*(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)')|[^\S\n]*(\S+)""")
 TRAINING_FINDINGS = 20_000
 DICTIONARY_WORDS = 5_000
 FEATURES = ("length", "changes", "rare_pairs", "dictionary", "path", "digits", "named", "assigned")
@@ -59,6 +64,15 @@ def corpus_language(docs: DataFrame) -> tuple[frozenset[str], np.ndarray]:
     return frozenset(words), np.log(pairs / pairs.sum()).astype(np.float32)
 
 
+def candidates(text: str) -> list[tuple[int, int]]:
+    """Start and end of every string in ``text`` that may be a secret, in order."""
+    found = {m.span() for m in CANDIDATE.finditer(text)}
+    for m in SEPARATOR.finditer(text):
+        if NAME_BEFORE.search(text[max(0, m.start() - 80):m.start()]) and (value := VALUE.match(text, m.end())):
+            found.add(value.span(value.lastindex))
+    return sorted(found)
+
+
 def _describe(text: str, start: int, end: int, words: frozenset[str], pairs: np.ndarray) -> list[float]:
     value, before = text[start:end], text[max(0, start - 40):start]
     kinds = ["d" if c.isdigit() else "u" if c.isupper() else "l" if c.isalpha() else "s" for c in value]
@@ -68,7 +82,7 @@ def _describe(text: str, start: int, end: int, words: frozenset[str], pairs: np.
         covered, i = covered + n, i + (n or 1)
     data = np.frombuffer(lower.encode(), np.uint8).astype(np.int64)
     return [float(len(value)), sum(a != b for a, b in zip(kinds, kinds[1:])) / len(value),
-            -float(pairs[data[:-1] * 256 + data[1:]].mean()), covered / len(value),
+            -float(pairs[data[:-1] * 256 + data[1:]].mean()) if len(data) > 1 else 0.0, covered / len(value),
             float(value.count("/") + value.count(".") + value.count("@") + before.endswith(("/", "\\"))),
             kinds.count("d") / len(value), float(bool(CREDENTIAL_NAME.search(before))), float(before.rstrip("\"' ").endswith(("=", ":")))]
 
@@ -83,9 +97,9 @@ def findings(docs: DataFrame, language: tuple) -> DataFrame:
     def scan(batch):
         out = {"doc_id": [], "start": [], "length": [], "features": [], "assigned": []}
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-            for m in CANDIDATE.finditer(text or ""):
-                row = (doc_id, m.start(), m.end() - m.start(), _describe(text, m.start(), m.end(), *shared.value),
-                       bool(ASSIGNED.search(text[max(0, m.start() - 40):m.start()])))
+            for start, end in candidates(text or ""):
+                row = (doc_id, start, end - start, _describe(text, start, end, *shared.value),
+                       bool(ASSIGNED.search(text[max(0, start - 80):start])))
                 for name, value in zip(out, row):
                     out[name].append(value)
         kinds = (pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.float64()), pa.bool_())
@@ -174,8 +188,13 @@ def without_secrets(docs: DataFrame) -> DataFrame:
         (words, pairs), forest = shared.value
         texts = []
         for text in batch.column("text").to_pylist():
-            texts.append(text and CANDIDATE.sub(lambda m: MASK if probability(
-                _describe(text, m.start(), m.end(), words, pairs), forest) >= 0.5 else m.group(), text))
+            parts, done = [], 0
+            for start, end in candidates(text or ""):
+                if probability(_describe(text, start, end, words, pairs), forest) >= 0.5:
+                    if start >= done:
+                        parts += [text[done:start], MASK]
+                    done = max(done, end)
+            texts.append("".join([*parts, text[done:]]) if parts else text)
         new = {"text": pa.array(texts, pa.string())}
         if "n_chars" in columns:
             new["n_chars"] = pa.array([None if a is None and b is None else len(a or "") for a, b in zip(

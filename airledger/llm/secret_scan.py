@@ -4,18 +4,22 @@ A pattern proposes long strings of credential characters, and the whole value th
 credential's name and ``=`` or ``:``, whatever its length and characters. A random forest trained
 on labelled findings then judges each by its length, its character transitions (how often the kind of
 character changes, and how usual its letter pairs are in the corpus), the share of it that
-dictionary words cover, whether it is part of a path or address, and the words before it.
+dictionary words cover, and whether it is part of a path or address.
 Letter pairs and the dictionary (the most frequent words) are counted over all documents.
 
+Values generated from the corpus's words and from random characters join the labelled findings, so
+that the forest also knows passwords, keys and plain values of kinds that the corpus labels nowhere.
+
 Training uses at most ``TRAINING_FINDINGS`` labelled findings, chosen by hash. Defined cases:
-null and empty texts hold no finding; without labelled findings of both kinds every finding
-counts as a secret; repeated rows repeat their findings; findings may overlap, and masking
+null and empty texts hold no finding; repeated rows repeat their findings; findings may overlap, and masking
 replaces what overlapping secrets cover by one mask.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from collections import Counter
 
 import numpy as np
@@ -25,15 +29,22 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from .words import over_texts
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/=_.@\-]{16,}")
-CREDENTIAL_NAME = re.compile(r"(?i)\b(?:token|secret|passwd|password|api[_-]?key|access[_-]?key|credential)s?\b")
-# Training labels where nobody has labelled findings by hand: a quoted value assigned to a credential's name.
-ASSIGNED = re.compile(CREDENTIAL_NAME.pattern + r"""\s*[:=]\s*["']$""")
+# Also inside longer names, such as DB_PASSWORD, clientSecret and secret_key_base.
+CREDENTIAL_NAME = re.compile(r"(?i)(?:token|secret|passwd|password|passphrase|(?:api|access|private)[_-]?key|credential)s?"
+                             r"(?:[_-][\w-]{0,40}|key|id|value|\d{1,4})?(?![^\W_])")
+# Training labels where nobody has labelled findings by hand: a quoted value assigned to a credential's
+# name and a key of a known format are secrets, and what stands near no such name is not.
+ASSIGNED = re.compile(CREDENTIAL_NAME.pattern + r"""[\\"'\]]*\s*[:=]+>?\s*["']$""")
+KNOWN_KEY = re.compile(r"(?:AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_\w{36}|github_pat_\w{22}|glpat-[\w-]{20}|xox[abeoprs]-[\w-]{10}"
+                       r"|AIza[\w-]{35}|[srp]k_(?:live|test)_\w{16}|sk-[\w-]{20}|eyJ[\w-]{8,}\.eyJ[\w-]{8,}")
+PRIVATE_KEY = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]*")
 SEPARATOR = re.compile(r"[:=]+>?")
 NAME_BEFORE = re.compile(CREDENTIAL_NAME.pattern + r"""[\\"'\]]*\s*$""")
 VALUE = re.compile(r"""\s*(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)')|[^\S\n]*(\S+)""")
 TRAINING_FINDINGS = 20_000
 DICTIONARY_WORDS = 5_000
-FEATURES = ("length", "changes", "rare_pairs", "dictionary", "path", "digits", "named", "assigned")
+EXAMPLES = 5_000
+FEATURES = ("length", "changes", "rare_pairs", "dictionary", "path", "digits")
 MASK = "<secret>"
 
 
@@ -74,7 +85,7 @@ def candidates(text: str) -> list[tuple[int, int]]:
 
 
 def _describe(text: str, start: int, end: int, words: frozenset[str], pairs: np.ndarray) -> list[float]:
-    value, before = text[start:end], text[max(0, start - 40):start]
+    value = text[start:end]
     kinds = ["d" if c.isdigit() else "u" if c.isupper() else "l" if c.isalpha() else "s" for c in value]
     lower, covered, i = value.lower(), 0, 0
     while i < len(lower) - 3:
@@ -83,42 +94,75 @@ def _describe(text: str, start: int, end: int, words: frozenset[str], pairs: np.
     data = np.frombuffer(lower.encode(), np.uint8).astype(np.int64)
     return [float(len(value)), sum(a != b for a, b in zip(kinds, kinds[1:])) / len(value),
             -float(pairs[data[:-1] * 256 + data[1:]].mean()) if len(data) > 1 else 0.0, covered / len(value),
-            float(value.count("/") + value.count(".") + value.count("@") + before.endswith(("/", "\\"))),
-            kinds.count("d") / len(value), float(bool(CREDENTIAL_NAME.search(before))), float(before.rstrip("\"' ").endswith(("=", ":")))]
+            float(value.count("/") + value.count(".") + value.count("@") + (text[max(0, start - 1):start] in ("/", "\\"))),
+            kinds.count("d") / len(value)]
+
+
+def _labels(text: str, found: list[tuple[int, int]]) -> list[int | None]:
+    """1 for findings that are secrets by name or format, 0 for those without a sign of it, else None."""
+    keys = [m.span() for m in PRIVATE_KEY.finditer(text)]
+    out = []
+    for start, end in found:
+        before = text[max(0, start - 80):start]
+        if ASSIGNED.search(before) or KNOWN_KEY.search(text, start, end) or any(a < end and start < b for a, b in keys):
+            out.append(1)
+        else:   # a value near a credential's name but not assigned to it, or joined to the name, stays open
+            out.append(None if CREDENTIAL_NAME.search(text, max(0, start - 40), end) else 0)
+    return out
+
+
+def examples(language: tuple) -> list[tuple[list[float], float]]:
+    """``(features, label)`` of generated values: random and altered-word secrets, and plain values."""
+    rng, words = random.Random(7), sorted(language[0]) or ["value"]
+    low, up, digits, signs = string.ascii_lowercase, string.ascii_uppercase, string.digits, "!#$%&*+-?@^_"
+    kinds = (low + up + digits, low + up + digits + signs, low + digits, up + digits, "0123456789abcdef", low + up + digits + "+/")
+    made = []
+    for i in range(EXAMPLES // 5):
+        word, other, number = rng.choice(words), rng.choice(words), str(rng.randrange(10 ** rng.randint(1, 4)))
+        altered = "".join({"a": "4", "e": "3", "o": "0", "i": "1", "s": "$"}.get(c, c) if rng.random() < 0.5 else c for c in word)
+        made += [("".join(rng.choices(kinds[i % len(kinds)], k=rng.randint(6, 64))), 1.0),
+                 (rng.choice((word + number + other, altered.title() + rng.choice(signs) + number,
+                              altered + rng.choice(signs) + other + rng.choice(signs) + number)), 1.0),
+                 (rng.choice((word, word[:rng.randint(1, 4)], word.title() + rng.choice(("", ".", ",")))), 0.0),
+                 (rng.choice((number, word + "_" + other, f"{word}.{other}()", f"{word}({other})", f"<{word}>", f"${{{word}}}")), 0.0),
+                 (rng.choice((f"//www.{word}.com/{other}/{word}.html", f"{word}.{other}{number}@{other}.example.com",
+                              f"/{word}/{other}/{number}", f"{word}-{other}-{word}")), 0.0)]
+    return [(_describe(value, 0, len(value), *language), label) for value, label in made]
 
 
 def findings(docs: DataFrame, language: tuple) -> DataFrame:
-    """``(doc_id, start, length, features, assigned)`` for every candidate of every text.
+    """``(doc_id, start, length, features, label)`` for every candidate of every text.
 
-    ``assigned`` tells whether the candidate is the quoted value of a credential's name.
+    ``label`` is 1 or 0 where name or format tell whether the candidate is a secret.
     """
     shared = docs.sparkSession.sparkContext.broadcast(language)
 
     def scan(batch):
-        out = {"doc_id": [], "start": [], "length": [], "features": [], "assigned": []}
+        out = {"doc_id": [], "start": [], "length": [], "features": [], "label": []}
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-            for start, end in candidates(text or ""):
-                row = (doc_id, start, end - start, _describe(text, start, end, *shared.value),
-                       bool(ASSIGNED.search(text[max(0, start - 80):start])))
+            found = candidates(text or "")
+            for (start, end), label in zip(found, _labels(text or "", found)):
+                row = (doc_id, start, end - start, _describe(text, start, end, *shared.value), label)
                 for name, value in zip(out, row):
                     out[name].append(value)
-        kinds = (pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.float64()), pa.bool_())
+        kinds = (pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.float64()), pa.int32())
         return pa.record_batch([pa.array(v, k) for v, k in zip(out.values(), kinds)], names=list(out))
 
-    return over_texts(docs, scan, "doc_id long, start int, length int, features array<double>, assigned boolean")
+    return over_texts(docs, scan, "doc_id long, start int, length int, features array<double>, label int")
 
 
-def train(labelled: DataFrame) -> list[tuple] | None:
-    """Fit the forest on ``(features, label)``; each tree becomes arrays that tasks can follow."""
+def train(labelled: DataFrame, more: list[tuple] = ()) -> list[tuple] | None:
+    """Fit the forest on ``(features, label)`` and ``more`` such rows; each tree becomes arrays that tasks can follow."""
     from pyspark.ml.classification import RandomForestClassifier
     from pyspark.ml.functions import array_to_vector
 
     rows = labelled.where("label is not null").orderBy(F.xxhash64("features"), "label").limit(TRAINING_FINDINGS).select(
         "features", F.col("label").cast("double").alias("label")).collect()
-    if len({r.label for r in rows}) < 2:
+    rows = [*map(tuple, rows), *more]
+    if len({label for _, label in rows}) < 2:
         return None
     sample = labelled.sparkSession.createDataFrame(rows, "features array<double>, label double")
-    forest = RandomForestClassifier(numTrees=20, maxDepth=5, seed=5).fit(
+    forest = RandomForestClassifier(numTrees=20, maxDepth=8, seed=5).fit(
         sample.select(array_to_vector("features").alias("features"), "label"))
 
     def follow(node, out):
@@ -154,14 +198,12 @@ def probability(features: list[float], trees: list | None) -> float:
 
 
 def fitted(docs: DataFrame) -> tuple:
-    """Language statistics and a forest for ``docs``, labelled by assignments to credential names.
+    """Language statistics and a forest for ``docs``, labelled by credential names and key formats.
 
-    The forest does not see the assignment itself, so that it also finds secrets elsewhere.
+    The forest does not see the names, so that it also finds secrets elsewhere.
     """
     language = corpus_language(docs)
-    # Values after a credential's name but not assigned to it are left unlabelled.
-    label = F.when(F.col("assigned"), 1).when(F.element_at("features", FEATURES.index("named") + 1) == 0, 0)
-    return language, train(findings(docs, language).select("features", label.alias("label")))
+    return language, train(findings(docs, language).select("features", "label"), examples(language))
 
 
 def secrets(docs: DataFrame, model: tuple | None = None) -> DataFrame:

@@ -10,7 +10,8 @@ Letter pairs and the dictionary (the most frequent words) are counted over all d
 Values generated from the corpus's words and from random characters join the labelled findings, so
 that the forest also knows passwords, keys and plain values of kinds that the corpus labels nowhere.
 
-Training uses at most ``TRAINING_FINDINGS`` labelled findings, chosen by hash. Defined cases:
+Training uses at most ``TRAINING_FINDINGS`` labelled findings, up to half of them of each kind,
+chosen by hash after equal ones are folded. Defined cases:
 null and empty texts hold no finding; repeated rows repeat their findings; findings may overlap, and masking
 replaces what overlapping secrets cover by one mask.
 """
@@ -26,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ..session import cut_lineage
 from .words import over_texts
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/=_.@\-]{16,}")
@@ -156,8 +158,9 @@ def train(labelled: DataFrame, more: list[tuple] = ()) -> list[tuple] | None:
     from pyspark.ml.classification import RandomForestClassifier
     from pyspark.ml.functions import array_to_vector
 
-    rows = labelled.where("label is not null").orderBy(F.xxhash64("features"), "label").limit(TRAINING_FINDINGS).select(
-        "features", F.col("label").cast("double").alias("label")).collect()
+    folded = cut_lineage(labelled.where("label is not null").select("features", F.col("label").cast("double").alias("label")).distinct())
+    rows = [row for label in (0, 1) for row in folded.where(F.col("label") == label).orderBy(
+        F.xxhash64("features"), "features").limit(TRAINING_FINDINGS // 2).collect()]
     rows = [*map(tuple, rows), *more]
     if len({label for _, label in rows}) < 2:
         return None

@@ -8,8 +8,8 @@ source's blocks; a second and third pass over the source begin when one is used
 slots meet in a join on (source, block).
 
 Defined cases: a null text has no words; a null source is a source of its own, last in order; a
-table without words gives an empty mix; rows that repeat an id within a source supply the same
-stretch of text. The number of sources must be small enough to list on the driver.
+table without words gives an empty mix; rows that repeat an id within a source, or have none,
+each supply their own stretch of text. The number of sources must be small enough to list on the driver.
 """
 
 from __future__ import annotations
@@ -91,16 +91,18 @@ class Mix:
     """
 
     def __init__(self, docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int = 11):
-        self.docs, spark = docs, docs.sparkSession
+        spark = docs.sparkSession
+        # Ids can repeat or be null; the hash of the text tells such rows apart.
+        self.docs = docs = docs.select("doc_id", "text", "source", F.xxhash64("text").alias("hash"))
 
         def count(batch):
             first = cut(batch.column("text")).first
             return pa.record_batch({"doc_id": batch.column("doc_id"), "source": batch.column("source"),
-                                    "size": pa.array(np.diff(first), pa.int64())})
+                                    "hash": batch.column("hash"), "size": pa.array(np.diff(first), pa.int64())})
 
-        sized = over_texts(docs, count, "doc_id long, source string, size long", ("doc_id", "text", "source"))
+        sized = over_texts(docs, count, "doc_id long, source string, hash long, size long", ("doc_id", "text", "source", "hash"))
         # Runs of documents in source and id order; a large source spreads over many runs.
-        sized = cut_lineage(sized.repartitionByRange("source", "doc_id", "size").select(
+        sized = cut_lineage(sized.repartitionByRange("source", "doc_id", "size", "hash").select(
             "*", F.spark_partition_id().alias("run"), F.monotonically_increasing_id().alias("row")))
         runs = sorted(sized.groupBy("source", "run").agg(F.sum("size").alias("size")).collect(),
                       key=lambda r: (r.source is None, r.source or "", r.run))
@@ -116,12 +118,12 @@ class Mix:
                            goals[names.index(r.source)]))
             before[r.source] += r.size
         starts = spark.createDataFrame(starts, "run int, source_no int, source string, before long, source_size long, target double")
-        so_far = Window.partitionBy("run", "source").orderBy("doc_id", "size", "row").rowsBetween(Window.unboundedPreceding, -1)
+        so_far = Window.partitionBy("run", "source").orderBy("doc_id", "size", "hash", "row").rowsBetween(Window.unboundedPreceding, -1)
         # One row per source and run, so the table is as small as the number of partitions.
         self.documents = sized.withColumn("inside", F.coalesce(F.sum("size").over(so_far), F.lit(0))).join(
             F.broadcast(starts.withColumnRenamed("run", "r").withColumnRenamed("source", "s")),
             (F.col("run") == F.col("r")) & F.col("source").eqNullSafe(F.col("s"))).select(
-            "row", "doc_id", "source", "source_no", "size", "source_size", "target",
+            "row", "doc_id", "source", "hash", "source_no", "size", "source_size", "target",
             (F.col("before") + F.col("inside")).alias("offset"))
         plan = [(*d, int(blocks[d[1]])) for d in _draws(owed, seed)]
         plan = spark.createDataFrame(plan, "shard long, source_no int, first long, count long, blocks long")
@@ -155,8 +157,8 @@ class Mix:
 
     def texts(self) -> DataFrame:
         """The mix itself: one row per slot with its ``shard``, ``source``, ``doc_ids`` and ``text``."""
-        where = self.documents.where("size > 0").dropDuplicates(["doc_id", "source_no"]).select(
-            F.col("doc_id").alias("id"), F.col("source").alias("from"), "source_no", "offset")
+        where = self.documents.where("size > 0").select(
+            F.col("doc_id").alias("id"), F.col("source").alias("from"), F.col("hash").alias("text_hash"), "source_no", "offset")
 
         def cut_blocks(batch):
             rows = {"source_no": [], "block": [], "doc_id": [], "part": []}
@@ -171,8 +173,9 @@ class Mix:
             return pa.record_batch([pa.array(rows["source_no"], pa.int32()), pa.array(rows["block"], pa.int64()),
                                     pa.array(rows["doc_id"], pa.int64()), pa.array(rows["part"], pa.string())], names=list(rows))
 
-        placed = self.docs.select("doc_id", "text", "source").join(
-            where, F.col("doc_id").eqNullSafe(F.col("id")) & F.col("source").eqNullSafe(F.col("from")))
+        # Equal rows are one text here, which goes to the offsets of all of them.
+        placed = self.docs.groupBy("doc_id", "source", "hash").agg(F.first("text").alias("text")).join(
+            where, F.col("doc_id").eqNullSafe(F.col("id")) & F.col("source").eqNullSafe(F.col("from")) & (F.col("hash") == F.col("text_hash")))
         parts = over_texts(placed, cut_blocks, "source_no int, block long, doc_id long, part string",
                            ("doc_id", "text", "source_no", "offset"))
         # A block holds at most BLOCK words, so at most BLOCK parts.

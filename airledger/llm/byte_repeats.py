@@ -13,8 +13,8 @@ a tree. An interval whose suffixes are preceded by different bytes is a maximal
 returned with all its occurrences; the others are covered by one that starts a byte earlier.
 
 A widely shared passage has different words around it each time and thus any number of different
-segments for one anchor. Beyond ``SORTED_SEGMENTS`` its 200-byte strings are counted by hash in
-Spark instead, which finds the same bytes without gathering them in one task.
+segments for one anchor. Beyond ``SORTED_SEGMENTS`` they are cut into their 200-byte strings,
+each a segment of its own, and folded like the rest, so no task has to gather them.
 
 Defined cases: a null text is empty; repeated rows (same ``doc_id`` and text) are one document;
 documents without ``doc_id`` are told apart by their texts.
@@ -130,31 +130,30 @@ def repeat_occurrences(docs: DataFrame) -> DataFrame:
     ``text`` is binary; every byte that a repeated ``LENGTH``-byte string covers lies in some occurrence.
     """
     place = F.struct(*_PLACE, "start", "size")
+    row = ["anchor", "content", *_PLACE, "start", "size"]
     segments = docs.mapInArrow(_segment_rows, "doc_id long, version long, start int, size int, anchor long, content long")
     with scratch_table(segments, "segments") as segments:
         again = segments.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-        segments = cut_lineage(segments.join(again, "anchor"))
+        segments = cut_lineage(segments.join(again, "anchor").select(*row))
     different = cut_lineage(segments.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.max(place).alias("last")))
-    whole = (different.where("first <> last").select("anchor", "content")
-             .join(segments, ["anchor", "content"]).select(*_PLACE, "start", "size"))
-
     rivals = different.groupBy("anchor").agg(F.count("*").alias("rivals")).where("rivals > 1")
     to_sort = cut_lineage(different.join(rivals, "anchor").select("anchor", "rivals", "first.*").join(docs, _PLACE)
                           .select("anchor", "rivals", *_PLACE, "start", "size", F.expr("substring(text, start + 1, size)").alias("text"))
                           .dropDuplicates(["anchor", *_PLACE, "start"]))
+
     few = F.col("rivals") <= SORTED_SEGMENTS
     groups = max(1, math.ceil((to_sort.where(few).agg(F.sum("size")).first()[0] or 0) / TASK_BYTES))
-    arrays = (to_sort.where(few).groupBy(F.pmod(F.xxhash64("anchor"), F.lit(groups)))
-              .applyInPandas(_sorted_segments, "doc_id long, version long, start int, size int"))
+    sorted_repeats = (to_sort.where(few).groupBy(F.pmod(F.xxhash64("anchor"), F.lit(groups)))
+                      .applyInPandas(_sorted_segments, "doc_id long, version long, start int, size int"))
 
-    strings = to_sort.where(~few).select(*_PLACE, "start", "text", F.explode(F.sequence(F.lit(0), F.col("size") - LENGTH)).alias("at"))
     string = F.expr(f"substring(text, at + 1, {LENGTH})")
-    strings = strings.select(*_PLACE, (F.col("start") + F.col("at")).alias("start"),
-                             F.xxhash64(string).alias("one"), F.xxhash64(string, F.lit(1)).alias("two"))
-    with scratch_table(strings, "strings") as strings:
-        common = strings.groupBy("one", "two").agg(F.count("*").alias("n")).where("n > 1").select("one", "two")
-        counted = cut_lineage(strings.join(common, ["one", "two"]).select(*_PLACE, "start", F.lit(LENGTH).alias("size")))
-    return whole.union(arrays).union(counted)
+    strings = cut_lineage(to_sort.where(~few).withColumn("at", F.explode(F.sequence(F.lit(0), F.col("size") - LENGTH))).select(
+        F.xxhash64(string).alias("anchor"), F.xxhash64(string, F.lit(1)).alias("content"), *_PLACE,
+        (F.col("start") + F.col("at")).alias("start"), F.lit(LENGTH).alias("size")))
+    twice = different.where("first <> last").select("anchor", "content").union(
+        strings.groupBy("anchor", "content").agg(F.count("*").alias("n")).where("n > 1").select("anchor", "content"))
+    whole = twice.join(segments.union(strings), ["anchor", "content"]).select(*_PLACE, "start", "size")
+    return whole.union(sorted_repeats)
 
 
 def _kept(batches):

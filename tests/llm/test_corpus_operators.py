@@ -120,7 +120,7 @@ def test_repeated_strings_against_plain_python(spark, monkeypatch):
     texts += [texts[0], texts[11][:2500] + "!" + texts[11][2500:]]
     rows = [(t, "en", "s") for t in texts]
     expected = sorted(expected_bytes(texts))
-    for limit, piece in ((1000, 1 << 20), (5, 700)):   # suffix arrays; then strings counted by hash, and texts cut into pieces
+    for limit, piece in ((1000, 1 << 20), (5, 700)):   # suffix arrays; then segments cut into strings, and texts into pieces
         monkeypatch.setattr(byte_repeats, "SORTED_SEGMENTS", limit)
         monkeypatch.setattr(byte_repeats, "PIECE", piece)
         left = byte_repeats.without_repeated_bytes(table(spark, rows))

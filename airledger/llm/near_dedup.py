@@ -5,12 +5,13 @@ ignored); two documents are near copies when their weighted Jaccard similarity i
 Darts are thrown by hash into the region ``[0, weight) x [0, rank limit)`` of every shingle,
 so equal shingles of two documents receive equal darts; each signature coordinate keeps the
 dart of lowest rank. Signatures then agree in a coordinate with probability equal to the
-similarity. Documents sharing a band of coordinates are compared by their whole signatures;
-where the estimate leaves any doubt, by their shingles.
+similarity. Documents sharing a band of coordinates are candidates.
 
 A bucket of documents that share a band never turns into all its pairs. Its members are first
-compared with one leader. Only buckets that still hold documents of different classes are then
-searched, in blocks, for links between those classes; one class of any size is left out.
+compared with one leader, by their whole signatures and, where the estimate leaves any doubt, by
+their shingles. Only buckets that still hold documents of different classes are then searched, in
+blocks, by the shingles; one class of any size is left out. Of a pair of blocks only the classes
+that turned out connected leave the task.
 
 Defined cases: a document of one to four words is one shingle; texts without words but not
 null are copies of each other; a null text is its own class; rows that share a ``doc_id`` are
@@ -36,6 +37,7 @@ BANDS, ROWS = 48, 6   # a pair at 0.8 shares no band with probability 5e-7
 # Five standard deviations of the similarity that a signature estimates at the threshold.
 DOUBT = 5 * math.sqrt(SIMILARITY * (1 - SIMILARITY) / (BANDS * ROWS))
 BLOCK = 1000
+COLUMNS = 4096   # shingles of a pair of blocks compared at once
 
 _u = np.uint64
 # Chances of at most 0, 1, 2... darts in a cell, as parts of 2**64.
@@ -144,31 +146,46 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.where("sure").select("a", "b").union(over_texts(read, _similar, "a long, b long", ("a", "b", "text", "other")))
 
 
+def _elements(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The shingles of each text as a set: the second copy of a shingle is another element than the first."""
+    found = [np.sort(x) for x in _shingles(cut(batch.column("text"), folded=True))]
+    copy = [np.arange(len(x)) - np.searchsorted(x, x) for x in found]
+    each = [mix(x + n.astype(_u) * _u(0x2545F4914F6CDD1D)) for x, n in zip(found, copy)]
+    return pa.record_batch({"doc_id": batch.column("doc_id"), "elements": lists(
+        signed(np.concatenate([np.zeros(0, _u), *each])), np.cumsum([0, *map(len, each)]))})
+
+
+def _in_common(elements: list[np.ndarray], one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """Number of common elements of every member of ``one`` with every member of ``two``."""
+    names, column, times = np.unique(np.concatenate(elements), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(elements)), [len(x) for x in elements])
+    met = np.flatnonzero(times[column] > 1)   # the others are in one text only
+    met = met[np.argsort(column[met], kind="stable")]
+    row, column = row[met], np.unique(column[met], return_inverse=True)[1]
+    common = np.zeros((len(one), len(two)), np.float32)   # exact below 2**24
+    for low in range(0, column.max(initial=-1) + 1, COLUMNS):
+        part = slice(*np.searchsorted(column, [low, low + COLUMNS]))
+        held = np.zeros((len(elements), COLUMNS), np.float32)
+        held[row[part], column[part] - low] = 1
+        common += held[one] @ held[two].T
+    return common.astype(np.float64)
+
+
 def _between_classes(group: pd.DataFrame) -> pd.DataFrame:
-    """Pairs ``(a, b, sure)`` that may link different classes inside one pair of blocks."""
-    ids, block = group["doc_id"].to_numpy(), group["block"].to_numpy()
+    """``(a, b)``: classes that links inside one pair of blocks connect, each with the smallest class it reaches."""
+    block, elements = group["block"].to_numpy(), group["elements"].tolist()
     names, of = np.unique(group["class"].to_numpy(), return_inverse=True)
-    x = np.frombuffer(b"".join(group["sketch"]), np.uint8).reshape(len(group), -1)
     one, two = (np.flatnonzero(block == group[c].iloc[0]) for c in ("one", "two"))
-    equal = np.zeros((len(one), len(two)), np.uint16)
-    for p, q in zip(x[one].T.copy(), x[two].T.copy()):
-        equal += p[:, None] == q[None, :]
-    near = _estimate(equal)
-    near[of[one][:, None] == of[two]] = 0
-    # The members of a class are connected, so a sure link of two members joins their classes.
-    i, j = np.nonzero(near >= SIMILARITY + DOUBT)
+    common, size = _in_common(elements, one, two), np.array([len(x) for x in elements])
+    i, j = np.nonzero((common >= SIMILARITY * (size[one][:, None] + size[two] - common)) & (of[one][:, None] != of[two]))
     linked = np.zeros((len(names), len(names)), bool)
     linked[of[one[i]], of[two[j]]] = linked[of[two[j]], of[one[i]]] = True
     root = smallest_reached(linked, names)
-    i, j = np.nonzero((near >= SIMILARITY - DOUBT) & (root[of[one]][:, None] != root[of[two]]))
-    moved = root != names
-    a, b = ids[one[i]], ids[two[j]]
-    return pd.DataFrame({"a": np.concatenate([names[moved], np.maximum(a, b)]), "b": np.concatenate([root[moved], np.minimum(a, b)]),
-                         "sure": np.arange(moved.sum() + len(a)) < moved.sum()})
+    return pd.DataFrame({"a": names, "b": root})[root != names]
 
 
-def _mixed_buckets(buckets: DataFrame, part: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Pairs ``(a, b, sure)`` between different classes of ``part`` that share a bucket.
+def _mixed_buckets(buckets: DataFrame, part: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` that join the different classes of ``part`` sharing a bucket.
 
     The largest class of a bucket is compared with the other members only, never with itself.
     """
@@ -187,8 +204,10 @@ def _mixed_buckets(buckets: DataFrame, part: DataFrame, sketches: DataFrame) ->
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.when(is_main, F.col("others")).otherwise(
             F.col("others") + F.col("mains")) - 1)))
         .select("bucket", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "block", "doc_id", "class"))
-    return cut_lineage(dealt.join(sketches, "doc_id").groupBy("bucket", "one", "two")
-                       .applyInPandas(_between_classes, "a long, b long, sure boolean").distinct())
+    dealt = cut_lineage(dealt)
+    elements = over_texts(texts.join(dealt.select("doc_id").distinct(), "doc_id"), _elements, "doc_id long, elements array<long>")
+    return cut_lineage(dealt.join(elements, "doc_id").groupBy("bucket", "one", "two")
+                       .applyInPandas(_between_classes, "a long, b long").distinct())
 
 
 def _components_of_texts(copies: DataFrame, texts: DataFrame) -> DataFrame:
@@ -204,8 +223,8 @@ def _components_of_texts(copies: DataFrame, texts: DataFrame) -> DataFrame:
     pairs = cut_lineage(led.mapInArrow(_sketched, "a long, b long, sure boolean"))
     part = cut_lineage(components(_verified(pairs, texts)))
     # The leader of a bucket has met all its members.
-    more = _mixed_buckets(buckets.where("n > 2 and doc_id <> leader").select("bucket", "doc_id"), part, sketches)
-    return components(part.select(F.col("id").alias("a"), F.col("component").alias("b")).union(_verified(more, texts)))
+    more = _mixed_buckets(buckets.where("n > 2 and doc_id <> leader").select("bucket", "doc_id"), part, texts)
+    return components(part.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:

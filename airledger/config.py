@@ -8,6 +8,9 @@ PREFERRED_CODE = "uAQI"
 # A value at or above this threshold counts as an excellent hour for ``share_ge80``.
 EXCELLENT_THRESHOLD = 80
 
+# Air is poor below this value, the middle of the map's colour scale.
+POOR_AIR_BELOW = 50
+
 # Places with fewer values than this are down-ranked by ``LOW_CONFIDENCE_PENALTY``.
 CONFIDENCE_MIN_POINTS = 100
 LOW_CONFIDENCE_PENALTY = 10**11

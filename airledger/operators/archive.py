@@ -11,6 +11,8 @@ higher-order functions, so flattening is a plain ``inline`` of the kept hours.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from .. import config, schemas
@@ -47,8 +49,8 @@ def describe_names(raw: DataFrame) -> DataFrame:
     )
 
 
-def superseded_generations(raw: DataFrame) -> DataFrame:
-    """Generations that a later version of the same name replaced.
+def superseded_versions(raw: DataFrame) -> DataFrame:
+    """``(object_name, generation)`` of versions that a later one of the same name replaced.
 
     Only names and generations move here, never payloads. A name rewritten many times
     (a hot point) is folded by partial aggregation before any shuffle.
@@ -59,18 +61,18 @@ def superseded_generations(raw: DataFrame) -> DataFrame:
                  .where(F.col("versions") > 1))
     return (names.join(rewritten, "object_name")
             .where(F.col("generation") < F.col("latest"))
-            .select("generation"))
+            .select("object_name", "generation"))
 
 
 def with_newest_flag(raw: DataFrame) -> DataFrame:
     """Mark each version with ``newest``: true for the highest generation of its name."""
-    old = broadcast_if_small(superseded_generations(raw)).select("generation", F.lit(False).alias("newest"))
-    return raw.join(old, "generation", "left").withColumn("newest", F.coalesce("newest", F.lit(True)))
+    old = broadcast_if_small(superseded_versions(raw)).select("object_name", "generation", F.lit(False).alias("newest"))
+    return raw.join(old, ["object_name", "generation"], "left").withColumn("newest", F.coalesce("newest", F.lit(True)))
 
 
 def current_versions(raw: DataFrame) -> DataFrame:
     """The newest version of every object name, as an overwriting store holds it."""
-    return raw.join(broadcast_if_small(superseded_generations(raw)), "generation", "left_anti")
+    return raw.join(broadcast_if_small(superseded_versions(raw)), ["object_name", "generation"], "left_anti")
 
 
 def _chosen_index(indexes: Column) -> Column:
@@ -78,8 +80,8 @@ def _chosen_index(indexes: Column) -> Column:
     return F.coalesce(F.get(preferred, 0), F.get(indexes, 0))
 
 
-def _hour_entry(h: Column, pos: Column) -> Column:
-    """Check and coerce one element of ``hoursInfo``."""
+def _hour_entry(h: Column, pos: Column, more: Callable[[Column], list[Column]] | None = None) -> Column:
+    """Check and coerce one element of ``hoursInfo``; ``more`` adds fields taken from it."""
     indexes = h["indexes"]
     # A time that is not text is no time: such an hour is skipped, not refused.
     stamp = F.when(F.schema_of_variant(h["dateTime"]) == "STRING", F.try_variant_get(h["dateTime"], "$", "string"))
@@ -91,16 +93,17 @@ def _hour_entry(h: Column, pos: Column) -> Column:
               .when(fractional_aqi(chosen["aqi"]), F.lit("fractional_aqi")))
     return F.struct(pos.alias("hour"), usable.alias("usable"), reason.alias("reason"),
                     instant.alias("datetime"), integral_aqi(chosen["aqi"]).alias("aqi"),
-                    chosen["code"].alias("aqi_code"), chosen["category"].alias("category"))
+                    chosen["code"].alias("aqi_code"), chosen["category"].alias("category"), *(more(h) if more else []))
 
 
-def parse_payloads(objects: DataFrame, parse_when: Column | None = None) -> DataFrame:
+def parse_payloads(objects: DataFrame, parse_when: Column | None = None,
+                   more: Callable[[Column], list[Column]] | None = None) -> DataFrame:
     """Parse the payload of each object once and classify it.
 
     Adds ``json_ok``, ``entries`` (every usable hour, with a reject ``reason`` or null),
     ``status`` ('not_json', 'bad_name', 'bad_json', 'no_hours' or 'ok', first that applies)
     and ``hours`` (the kept hours, for 'ok' and 'no_hours'). Payloads are parsed only where
-    the name is readable, or where ``parse_when`` says.
+    the name is readable, or where ``parse_when`` says; ``more`` adds fields to the entries.
     """
     cond = parse_when if parse_when is not None else (F.col("json_name") & F.col("name_ok"))
     # The parser ignores text after a complete document. As the first of two array elements a
@@ -110,7 +113,7 @@ def parse_payloads(objects: DataFrame, parse_when: Column | None = None) -> Data
     json_ok = (F.coalesce(F.try_variant_get(F.col("_doc"), "$[1]", "string") == "#end#", F.lit(False))
                & F.try_variant_get(F.col("_doc"), "$[2]", "string").isNull())
     hours = F.when(json_ok, F.try_variant_get(F.col("_doc"), "$[0].hoursInfo", schemas.HOURS_DDL))
-    entries = F.filter(F.transform(hours, _hour_entry), lambda e: e["usable"])
+    entries = F.filter(F.transform(hours, lambda h, i: _hour_entry(h, i, more)), lambda e: e["usable"])
     parsed = with_doc.select("*", json_ok.alias("json_ok"), entries.alias("entries")).drop("_doc")
     counted = parsed.select(
         "*",
@@ -126,10 +129,11 @@ def parse_payloads(objects: DataFrame, parse_when: Column | None = None) -> Data
     ).drop("_kept")
 
 
-def loadable_objects(raw: DataFrame, newest_only: bool = True) -> DataFrame:
+def loadable_objects(raw: DataFrame, newest_only: bool = True,
+                     more: Callable[[Column], list[Column]] | None = None) -> DataFrame:
     """Objects a replay reads: names ending in ``.json``, newest version unless told otherwise."""
     objects = current_versions(raw) if newest_only else raw
-    return parse_payloads(describe_names(objects.where(F.col("object_name").endswith(".json"))))
+    return parse_payloads(describe_names(objects.where(F.col("object_name").endswith(".json"))), more=more)
 
 
 def flatten_records(parsed: DataFrame) -> DataFrame:

@@ -27,11 +27,12 @@ def lookup_outcomes(attempts: DataFrame) -> DataFrame:
     """One outcome per request: 'fetched', 'exhausted' (only retryable failures) or 'refused'."""
     fields = ["run_id", "latitude", "longitude", "start_time", "end_time"]
     # Each field from the earliest attempt that carries it.
-    known = [F.min_by(c, F.when(F.col(c).isNotNull(), F.col("attempt"))).alias(c) for c in fields]
+    order = F.struct("attempt", "attempt_id")
+    known = [F.min_by(c, F.when(F.col(c).isNotNull(), order)).alias(c) for c in fields]
     per = attempts.groupBy("request_id").agg(
         F.struct(*known).alias("req"),
         F.count(F.lit(1)).cast("int").alias("attempts"),
-        F.max_by("status", "attempt").alias("final_status"),
+        F.max_by("status", order).alias("final_status"),
         F.max("attempted_at").alias("last_attempted_at"),
         F.bool_and(F.col("status").isin(_RETRYABLE)).alias("all_retryable"))
     outcome = (F.when(F.col("final_status") == 200, F.lit("fetched"))
@@ -148,6 +149,38 @@ def fetch_requests(requests: DataFrame, lookup: Callable[[float, float, str, str
     return src.mapInPandas(run, FETCH_SCHEMA)
 
 
+def recorded_answers(requests: DataFrame, answers: DataFrame, max_attempts: int = config.WEEKLY_RETRIES.attempts) -> DataFrame:
+    """Answer requests from a recorded service, with the columns and retry rule of ``fetch_requests``.
+
+    ``answers`` holds one row per recorded call of a point and period. Calls follow each other until
+    one is not to be retried, ``max_attempts`` are made or the record ends. Of several records of one
+    call the one of lowest ``answer_id`` answers. A request that was never recorded has no status
+    and no attempts. Bodies join last, by the id of the one answer that ends a chain.
+    """
+    request = ["latitude", "longitude", "start_time", "end_time"]
+    calls = (answers.where(F.col("call").between(1, max_attempts)).groupBy(*request, "call")
+             .agg(F.min(F.struct("answer_id", "status")).alias("answer"))
+             .groupBy(*request).agg(F.array_sort(F.collect_list(F.struct("call", "answer"))).alias("calls")))
+    made = F.filter("calls", lambda c, i: c["call"] == i + 1)
+    ends = F.filter(made, lambda c: ~c["answer"]["status"].isin(_RETRYABLE))
+    last = F.coalesce(F.get(ends, F.lit(0)), F.get(made, F.size(made) - 1))
+    ended = calls.select(*request, last.alias("last")).select(*request, F.col("last.call").alias("attempts"), "last.answer.*")
+    bodies = answers.where("status = 200").select("answer_id", F.col("body").alias("payload"))
+    error = (F.when(F.col("status").isNull(), F.lit("not recorded")).when(F.col("status") != 200, F.concat(F.lit("status "), "status")))
+    return (requests.join(ended, request, "left").join(bodies, "answer_id", "left")
+            .select("request_id", *request, "object_name", "status", F.coalesce("attempts", F.lit(0)).alias("attempts"), "payload",
+                    error.alias("error")))
+
+
+def failed_requests(attempts: DataFrame) -> DataFrame:
+    """Each distinct point and period of the attempt log that no request ever fetched, in request form."""
+    request = ["latitude", "longitude", "start_time", "end_time"]
+    failed = (lookup_outcomes(attempts).dropna(subset=request).groupBy(*request)
+              .agg(F.min("request_id").alias("request_id"), F.bool_or(F.col("outcome") == "fetched").alias("fetched"))
+              .where("not fetched").drop("fetched"))
+    return failed.withColumn("object_name", archive_object_name(parse_instant(F.col("start_time")), F.col("latitude"), F.col("longitude")))
+
+
 def weekly_requests(runs: DataFrame, grid: DataFrame) -> DataFrame:
     """Requests of every weekly run in request form, numbered, for ``fetch_requests``."""
     weekly = runs.where(F.col("run_kind") == "weekly").select(

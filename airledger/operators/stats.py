@@ -71,7 +71,7 @@ def stats_from_histogram(hist: DataFrame) -> DataFrame:
     grouped = expanded.groupBy("timeframe", "latitude", "longitude").agg(
         F.array_sort(F.collect_list(F.struct("aqi", "n"))).alias("h"),
         F.sum("n").alias("point_count"),
-        F.sum(F.col("aqi") * F.col("n")).alias("total"),
+        F.sum(F.col("aqi").cast("decimal(20,0)") * F.col("n")).alias("total"),   # an outsize value must not overflow
         F.sum(F.when(F.col("aqi") >= config.EXCELLENT_THRESHOLD, F.col("n")).otherwise(0)).alias("excellent"))
     n = F.col("point_count")
     t50, t10, t01 = _rank_target(50, n), _rank_target(10, n), _rank_target(1, n)

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from .. import config
 from ..functions.timefns import request_stamp, utc
-from ..operators import archive, lookup, merge, planning, replay, stats
+from ..operators import archive, lookup, merge, planning, repair, replay, stats
 from ..session import cut_lineage, ensure_utc
 from ..sinks.mapdoc import write_map_document
-from ..sinks.store import append_readings, read_readings, write_archive, write_locations, write_quarantine
+from ..sinks.store import append_readings, folder_exists, read_readings, write_archive, write_locations, write_quarantine
 from ..sources.grid import read_location_csv
 
 
@@ -48,19 +48,74 @@ def resolve_archive(spark: SparkSession, raw: DataFrame, out_path: str) -> None:
     write_archive(archive.current_versions(raw), out_path)
 
 
-def refresh_map(spark: SparkSession, store: Store, generated_at: _dt.datetime | None = None) -> DataFrame:
+def refresh_map(spark: SparkSession, store: Store, generated_at: _dt.datetime | None = None,
+                baseline: DataFrame | None = None) -> DataFrame:
     """Recompute statistics from the whole readings table and replace the published document.
 
-    Returns the statistics table. This is the stand-alone refresh entry point.
+    ``baseline`` adds readings kept outside the store. Returns the statistics table. This is the
+    stand-alone refresh entry point.
     """
     ensure_utc(spark)
-    readings = read_readings(spark, store.readings)
+    readings = _stored(spark, store, baseline)
     st = cut_lineage(stats.location_stats(readings))
     when = F.lit(generated_at) if generated_at else F.current_timestamp()
     write_map_document(stats.map_locations(st), stats.manifest(st, when), store.map_document)
     return st
 
 
+def _stored(spark: SparkSession, store: Store, baseline: DataFrame | None) -> DataFrame:
+    own = read_readings(spark, store.readings)
+    return own if baseline is None else own.unionByName(baseline)
+
+
+def refetch_failed(spark: SparkSession, store: Store, attempts: DataFrame, send: Callable[[DataFrame], DataFrame],
+                   now: _dt.datetime, baseline: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Send every request of the attempt log that never succeeded once more, and load what arrives.
+
+    ``send`` answers a table of requests: ``lookup.fetch_requests`` with a live service, or
+    ``lookup.recorded_answers``. Answers are archived before they are parsed, each on its own,
+    as two periods can share a start and thus an object name. New readings are appended in one
+    merge and the map is refreshed. Returns the inserted readings and the requests that failed
+    again, with their last status; running it again inserts nothing.
+    """
+    ensure_utc(spark)
+    if store.archive is None:
+        raise ValueError("an archive folder is required to ingest answers")
+    answers = cut_lineage(send(lookup.failed_requests(attempts)))
+    written = archive_answers(answers, store.archive, now)
+    records = archive.flatten_records(archive.loadable_objects(written, newest_only=False))
+    fresh = cut_lineage(merge.new_records(records, _stored(spark, store, baseline)).select(*archive.RECORD_COLUMNS))
+    append_readings(fresh, store.readings)
+    refresh_map(spark, store, baseline=baseline)
+    return fresh, answers.where("status is null or status <> 200").drop("payload")
+
+
+def harmonise_scales(spark: SparkSession, readings: DataFrame, raw: DataFrame, target: Store, conversion_path: str) -> DataFrame:
+    """Write ``readings`` with one scale throughout as a new table, and refresh its map.
+
+    The conversion learned from the archive is stored at ``conversion_path``; the old table stays
+    as it is. Returns the new rows with their ``converted`` flag.
+    """
+    ensure_utc(spark)
+    repair.conversion_table(repair.paired_values(raw)).write.mode("overwrite").parquet(conversion_path)
+    rows = cut_lineage(repair.converted_readings(readings, spark.read.parquet(conversion_path)))
+    append_readings(rows, target.readings, load_id="harmonised")
+    refresh_map(spark, target)
+    return rows
+
+
+def repair_readings(spark: SparkSession, readings: DataFrame, raw: DataFrame, target: Store) -> DataFrame:
+    """Write ``readings`` with one row per rounded place and hour as a new table, and refresh its map.
+
+    The old table stays as it is. Returns the new rows with the number of rows each stands for.
+    """
+    ensure_utc(spark)
+    rows = cut_lineage(repair.repaired_readings(readings, raw))
+    append_readings(rows, target.readings, load_id="repaired")
+    refresh_map(spark, target)
+    return rows
+
+
 def merge_batches(spark: SparkSession, store: Store, batches: DataFrame, dedupe: bool = False) -> int:
     """Merge staged record batches in order, insert-only; rejects go to the quarantine.
 
@@ -106,12 +161,15 @@ def replay_archive(spark: SparkSession, store: Store, raw: DataFrame, prefix: st
 def archive_answers(answers: DataFrame, path: str, fetched_at: _dt.datetime) -> DataFrame:
     """Append successful answers to the archive table (one version per answer).
 
-    Generations are the write time in microseconds plus the row's number within the write, so
-    a later write of a name gets a higher generation and the newest version stands. Returns
-    the archived rows.
+    Generations count up from the write time in microseconds, or from the highest one archived so
+    far if that is later. So no two answers share one, even of jobs started at the same time, and
+    the newest version of a name stands. Returns the archived rows.
     """
-    fetched_at = utc(fetched_at)
+    fetched_at, spark = utc(fetched_at), answers.sparkSession
     stamp = int(fetched_at.timestamp() * 1_000_000)
+    if folder_exists(spark, path):
+        highest = spark.read.schema("generation long").parquet(path).agg(F.max("generation")).first()[0]
+        stamp = max(stamp, (highest or 0) + 1)
     ok = cut_lineage(answers.where(F.col("status") == 200).select(
         F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("row"),
         "object_name", F.lit(fetched_at).cast("timestamp").alias("fetched_at"), "payload"))

@@ -409,6 +409,71 @@ def readings_month_layout(spark: SparkSession, base: str) -> DataFrame:
     return quality.month_layout(read_readings(spark, path))
 
 
+def _scratch_store(spark: SparkSession, name: str):
+    """A store in a fresh folder, for jobs whose results a report returns."""
+    from .plans.jobs import Store
+    root = scratch_path(spark, name)
+    return Store(f"{root}/readings", f"{root}/map", f"{root}/quarantine", f"{root}/archive")
+
+
+def live_lookup_fetch(spark: SparkSession, base: str, run_id: int | None = None) -> DataFrame:
+    """Send one weekly run's requests to the recorded lookup service, archive the answers, and
+    return every request with its last status, the calls it took and the body."""
+    from .operators import lookup
+    from .plans.jobs import archive_answers
+    t = Tables(spark, base)
+    run = t.job_runs.where(F.col("run_id") == (latest_weekly_run(spark, base) if run_id is None else run_id))
+    answers = cut_lineage(lookup.recorded_answers(lookup.weekly_requests(run, t.grid_points), t.service_answers))
+    archive_answers(answers, _scratch_store(spark, "lookup").archive, _dt.datetime.now(_dt.timezone.utc))
+    return answers
+
+
+def refetch_failed_lookups(spark: SparkSession, base: str) -> DataFrame:
+    """Readings gained by sending every request that never succeeded once more, to the recorded service."""
+    from .operators import lookup
+    from .plans import jobs
+    t = Tables(spark, base)
+    inserted, _ = jobs.refetch_failed(
+        spark, _scratch_store(spark, "refetch"), t.lookup_attempts,
+        lambda requests: lookup.recorded_answers(requests, t.service_answers, config.BACKFILL_RETRIES.attempts),
+        _dt.datetime.now(_dt.timezone.utc), baseline=t.hourly_readings)
+    return inserted
+
+
+def harmonise_scales(spark: SparkSession, base: str) -> DataFrame:
+    """All readings on the preferred scale, those of the fallback scale converted as the archive teaches."""
+    from .plans import jobs
+    t, store = Tables(spark, base), _scratch_store(spark, "harmonised")
+    return jobs.harmonise_scales(spark, t.hourly_readings, t.raw_responses, store, f"{store.archive}/conversion")
+
+
+def repair_readings(spark: SparkSession, base: str) -> DataFrame:
+    """The readings with split places joined, one row per place and hour, and gaps filled from the archive."""
+    from .plans import jobs
+    t = Tables(spark, base)
+    return jobs.repair_readings(spark, t.hourly_readings, t.raw_responses, _scratch_store(spark, "repaired"))
+
+
+def poor_air_episodes(spark: SparkSession, base: str, threshold: int = config.POOR_AIR_BELOW) -> DataFrame:
+    """Every stretch of consecutive hours with poor air, with its length and its worst and mean value."""
+    from .operators import episodes
+    return episodes.poor_air_episodes(Tables(spark, base).hourly_readings, threshold)
+
+
+def pin_air_report(spark: SparkSession, base: str) -> DataFrame:
+    """For every location typed into the map the nearest place with statistics, and how clean its air is."""
+    from .operators import nearest
+    pins = coord_text_validation(spark, base).where("status = 'ok'").select("input_id", "latitude", "longitude")
+    overall = cut_lineage(location_stats(spark, base).where(F.col("timeframe") == config.ALL_TIME))
+    return nearest.pin_air_report(pins, overall, ranking.ranked(overall))
+
+
+def marker_popups(spark: SparkSession, base: str) -> DataFrame:
+    """The popup text of every marker, read back from the published map document."""
+    from .functions.display import popup_texts
+    return popup_texts(map_document_readback(spark, base))
+
+
 # ------------------------------------------------------------------ streaming runs
 
 def archive_stream_ingest(spark: SparkSession, base: str) -> DataFrame:

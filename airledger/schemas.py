@@ -41,6 +41,10 @@ READING_BATCHES = _struct(("batch_id", LongType()), ("latitude", DoubleType()),
 JOB_RUNS = _struct(("run_id", LongType()), ("run_kind", StringType()), ("started_at", TimestampType()),
                    ("target_month", StringType()), ("archive_prefix", StringType()))
 
+SERVICE_ANSWERS = _struct(("answer_id", LongType()), ("latitude", DoubleType()), ("longitude", DoubleType()),
+                          ("start_time", StringType()), ("end_time", StringType()), ("call", IntegerType()),
+                          ("status", IntegerType()), ("body", StringType()))
+
 COORD_INPUTS = _struct(("input_id", LongType()), ("entered_at", TimestampType()), ("coord_text", StringType()))
 
 # One response body: hours, each with its indexes. ``aqi`` is kept as text so that numbers,
@@ -72,4 +76,5 @@ TABLES = {
     "reading_batches": READING_BATCHES,
     "job_runs": JOB_RUNS,
     "coord_inputs": COORD_INPUTS,
+    "service_answers": SERVICE_ANSWERS,
 }

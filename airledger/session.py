@@ -20,6 +20,8 @@ SESSION_DEFAULTS = {
     # Plans here derive many columns from others; inferring constraints over all of them
     # costs more planning time than the filters it could add save.
     "spark.sql.constraintPropagation.enabled": "false",
+    # An object that repeats a key is valid JSON; the last of its values stands.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Checkpoints cut lineage inside jobs; remove their files once no plan refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
@@ -42,12 +44,11 @@ def build_session(master: str = "local[*]", app: str = "airledger", shuffle_part
 def ensure_utc(spark: SparkSession) -> None:
     """All timestamps are UTC; month labels and ISO weeks are read in the session zone.
 
-    Also turns off constraint propagation for the session (see ``SESSION_DEFAULTS``).
+    Also turns off constraint propagation and allows repeated JSON keys (see ``SESSION_DEFAULTS``).
     """
-    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
-    if spark.conf.get("spark.sql.constraintPropagation.enabled") != "false":
-        spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
+    for key in ("spark.sql.session.timeZone", "spark.sql.constraintPropagation.enabled", "spark.sql.variant.allowDuplicateKeys"):
+        if spark.conf.get(key) != SESSION_DEFAULTS[key]:
+            spark.conf.set(key, SESSION_DEFAULTS[key])
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -4,7 +4,9 @@ A pattern proposes long strings of credential characters, and the whole value th
 credential's name and ``=`` or ``:``, whatever its length and characters. A random forest trained
 on labelled findings then judges each by its length, its character transitions (how often the kind of
 character changes, and how usual its letter pairs are in the corpus), the share of it that
-dictionary words cover, and whether it is part of a path or address.
+dictionary words cover, whether it is part of a path or address, and how many of the words around it
+are dictionary words, as in running text. Credential names among these are left out, because the
+training labels come from them.
 Letter pairs and the dictionary (the most frequent words) are counted over all documents.
 
 Values generated from the corpus's words and from random characters join the labelled findings, so
@@ -46,7 +48,9 @@ VALUE = re.compile(r"""\s*(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)')|[^\S\n
 TRAINING_FINDINGS = 20_000
 DICTIONARY_WORDS = 5_000
 EXAMPLES = 5_000
-FEATURES = ("length", "changes", "rare_pairs", "dictionary", "path", "digits")
+FEATURES = ("length", "changes", "rare_pairs", "dictionary", "path", "digits", "words_before", "words_after")
+WORD = re.compile(r"[^\W\d_]+")
+NEIGHBOURS, REACH = 3, 60   # words on each side, within so many characters
 MASK = "<secret>"
 
 
@@ -65,16 +69,12 @@ def corpus_language(docs: DataFrame) -> tuple[frozenset[str], np.ndarray]:
                                 "word": pa.array([*[None] * len(at), *(w for w, _ in kept)], pa.string()),
                                 "n": pa.array([*pairs[at].tolist(), *(n for _, n in kept)], pa.int64())})
 
-    counted = over_texts(docs, count, "pair int, word string, n long", ("text",)).groupBy("pair", "word").agg(F.sum("n").alias("n"))
-    top = counted.orderBy(F.col("pair") < 0, F.desc("n"), "word").where("pair < 0").limit(DICTIONARY_WORDS)
+    counted = cut_lineage(over_texts(docs, count, "pair int, word string, n long", ("text",)).groupBy("pair", "word").agg(F.sum("n").alias("n")))
+    top = counted.where("pair < 0").orderBy(F.desc("n"), "word").limit(DICTIONARY_WORDS).select("word").collect()
     pairs = np.ones(65536)
-    words = set()
-    for row in counted.where("pair >= 0").union(top).toLocalIterator():   # at most 65536 pairs and the dictionary
-        if row.pair < 0:
-            words.add(row.word)
-        else:
-            pairs[row.pair] += row.n
-    return frozenset(words), np.log(pairs / pairs.sum()).astype(np.float32)
+    for row in counted.where("pair >= 0").collect():   # at most 65536
+        pairs[row.pair] += row.n
+    return frozenset(row.word for row in top), np.log(pairs / pairs.sum()).astype(np.float32)
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
@@ -86,6 +86,12 @@ def candidates(text: str) -> list[tuple[int, int]]:
     return sorted(found)
 
 
+def _running_text(around: list[str], words: frozenset[str]) -> float:
+    """Share of dictionary words among neighbouring words other than credential names."""
+    around = [w for w in around if not CREDENTIAL_NAME.search(w)]
+    return sum(w.lower() in words for w in around) / max(1, len(around))
+
+
 def _describe(text: str, start: int, end: int, words: frozenset[str], pairs: np.ndarray) -> list[float]:
     value = text[start:end]
     kinds = ["d" if c.isdigit() else "u" if c.isupper() else "l" if c.isalpha() else "s" for c in value]
@@ -97,7 +103,9 @@ def _describe(text: str, start: int, end: int, words: frozenset[str], pairs: np.
     return [float(len(value)), sum(a != b for a, b in zip(kinds, kinds[1:])) / len(value),
             -float(pairs[data[:-1] * 256 + data[1:]].mean()) if len(data) > 1 else 0.0, covered / len(value),
             float(value.count("/") + value.count(".") + value.count("@") + (text[max(0, start - 1):start] in ("/", "\\"))),
-            kinds.count("d") / len(value)]
+            kinds.count("d") / len(value),
+            _running_text(WORD.findall(text[max(0, start - REACH):start])[-NEIGHBOURS:], words),
+            _running_text(WORD.findall(text[end:end + REACH])[:NEIGHBOURS], words)]
 
 
 def _labels(text: str, found: list[tuple[int, int]]) -> list[int | None]:
@@ -129,7 +137,15 @@ def examples(language: tuple) -> list[tuple[list[float], float]]:
                  (rng.choice((number, word + "_" + other, f"{word}.{other}()", f"{word}({other})", f"<{word}>", f"${{{word}}}")), 0.0),
                  (rng.choice((f"//www.{word}.com/{other}/{word}.html", f"{word}.{other}{number}@{other}.example.com",
                               f"/{word}/{other}/{number}", f"{word}-{other}-{word}")), 0.0)]
-    return [(_describe(value, 0, len(value), *language), label) for value, label in made]
+
+    def around() -> str:   # running text, code or nothing, whatever the value is
+        return rng.choice(("", " ".join(rng.choices(words, k=NEIGHBOURS)), " ".join("".join(rng.choices(low, k=5)) for _ in range(NEIGHBOURS))))
+
+    found = []
+    for value, label in made:
+        before, after = around() + " ", " " + around()
+        found.append((_describe(before + value + after, len(before), len(before) + len(value), *language), label))
+    return found
 
 
 def findings(docs: DataFrame, language: tuple) -> DataFrame:

@@ -73,16 +73,18 @@ def object_audit(raw: DataFrame, stored: DataFrame) -> DataFrame:
 
 def load_audit(runs: DataFrame, raw: DataFrame, stored: DataFrame) -> DataFrame:
     """Per replay run, each evaluated alone: objects matched, rejected, records, rejected
-    hours and rows it would insert. Objects are matched to the few replay prefixes with a
-    broadcast of the runs, whose size is checked."""
+    hours and rows it would insert. Every object is counted once for each length that a prefix
+    has, under the start of its name, so prefixes match by equality and no object meets a run.
+    Names have at most 1,024 characters, which bounds the lengths."""
     replays = runs.where(F.col("run_kind") == "replay").select("run_id", F.col("archive_prefix").alias("prefix"))
-    audit = object_audit(raw, stored)
-    matched = audit.join(broadcast_if_small(replays), F.col("object_name").startswith(F.col("prefix")))
-    sums = matched.groupBy("run_id").agg(
+    lengths = [n for n, in replays.select(F.length("prefix")).distinct().dropna().collect()]
+    held = F.filter(F.array(*map(F.lit, lengths)).cast("array<int>"), lambda n: n <= F.length("object_name"))
+    started = object_audit(raw, stored).withColumn("length", F.explode(held))
+    sums = started.groupBy(F.expr("left(object_name, length)").alias("prefix")).agg(
         F.count(F.lit(1)).alias("objects"), F.sum("rejected_objects").alias("rejected_objects"),
         F.sum("records").alias("records"), F.sum("rejected_hours").alias("rejected_hours"),
         F.sum("inserted").alias("inserted"))
-    return replays.join(sums, "run_id", "left").select(
+    return replays.join(sums, "prefix", "left").select(
         "run_id", "prefix", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
                               for c in ("objects", "rejected_objects", "records", "rejected_hours", "inserted")])
 

@@ -15,9 +15,11 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from .. import config
 from ..functions.geo import with_geohash
 from ..functions.timefns import month_key, month_label
+from ..session import cut_lineage
 
 STAT_COLUMNS = ["timeframe", "latitude", "longitude", "geohash", "p50_aqi", "p10_aqi", "p01_aqi", "avg_aqi",
                 "share_ge80", "point_count", "sort_key"]
+SKETCH_SIZE = 1000   # values that a quantile sketch keeps at its lowest level
 METRIC_COLUMNS = ["p50_aqi", "p10_aqi", "p01_aqi", "avg_aqi", "share_ge80", "point_count", "sort_key"]
 
 
@@ -101,27 +103,35 @@ def location_stats(readings: DataFrame) -> DataFrame:
     return stats_from_histogram(month_histogram(readings))
 
 
-def approx_location_stats(readings: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_location_stats(readings: DataFrame, size: int = SKETCH_SIZE) -> DataFrame:
     """The same statistics with sketch percentiles, for tables too large for exact ones.
 
-    One ``percentile_approx`` call computes all three percentiles from one sketch per group;
-    mean, share and count stay exact.
+    Readings are folded once, into a quantile sketch per place and month; the sketches of a
+    place are then merged for ``All Time``. Places with at most ``size`` values get their exact
+    percentiles, for others the rank is off by about ``2 / size`` of their values. Mean, share
+    and count stay exact.
     """
-    rows = valid_values(readings).select(
-        "latitude", "longitude", "aqi",
-        F.explode(F.array(month_label("datetime"), F.lit(config.ALL_TIME))).alias("timeframe"))
-    agg = rows.groupBy("timeframe", "latitude", "longitude").agg(
-        F.percentile_approx("aqi", [0.5, 0.1, 0.01], accuracy).alias("q"),
+    months = cut_lineage(valid_values(readings).groupBy(
+        "latitude", "longitude", F.date_trunc("month", "datetime").alias("month_start")).agg(
+        F.kll_sketch_agg_bigint("aqi", F.lit(size)).alias("sketch"),
         F.count(F.lit(1)).alias("point_count"),
-        F.avg(F.col("aqi").cast("double")).alias("avg_aqi"),
-        F.count_if(F.col("aqi") >= config.EXCELLENT_THRESHOLD).alias("excellent"))
-    p50, p10, p01 = (F.get("q", i).cast("long") for i in range(3))
+        F.sum(F.col("aqi").cast("decimal(20,0)")).alias("total"),
+        F.count_if(F.col("aqi") >= config.EXCELLENT_THRESHOLD).alias("excellent")))
+    whole = months.groupBy("latitude", "longitude").agg(
+        F.kll_merge_agg_bigint("sketch", F.lit(size)).alias("sketch"),
+        *[F.sum(c).alias(c) for c in ("point_count", "total", "excellent")])
+    both = months.withColumn("timeframe", month_label("month_start")).drop("month_start").unionByName(
+        whole.withColumn("timeframe", F.lit(config.ALL_TIME)))
+    ranks = F.array(F.lit(0.5), F.lit(0.1), F.lit(0.01))
+    read = both.withColumn("q", F.kll_sketch_get_quantile_bigint("sketch", ranks)).drop("sketch")
+    p50, p10, p01 = (F.get("q", F.lit(i)) for i in range(3))
     n = F.col("point_count")
-    return with_geohash(agg).select(
+    avg = F.col("total").cast("double") / n.cast("double")
+    return with_geohash(read).select(
         "timeframe", "latitude", "longitude", "geohash",
-        p50.alias("p50_aqi"), p10.alias("p10_aqi"), p01.alias("p01_aqi"), "avg_aqi",
+        p50.alias("p50_aqi"), p10.alias("p10_aqi"), p01.alias("p01_aqi"), avg.alias("avg_aqi"),
         (F.col("excellent").cast("double") / n.cast("double")).alias("share_ge80"), n.cast("long").alias("point_count"),
-        sort_key(p50, p10, p01, F.col("avg_aqi"), n).alias("sort_key"))
+        sort_key(p50, p10, p01, avg, n).alias("sort_key"))
 
 
 def timeframe_catalogue(stats: DataFrame) -> DataFrame:

@@ -154,8 +154,11 @@ def published_metrics(stats: DataFrame) -> DataFrame:
 
 
 def map_locations(stats: DataFrame) -> DataFrame:
-    """One row per place: a map from timeframe to its seven published metrics."""
-    pub = published_metrics(stats)
+    """One row per place: a map from timeframe to its seven published metrics.
+
+    Readings without a time count for ``All Time`` only.
+    """
+    pub = published_metrics(stats).where(F.col("timeframe").isNotNull())
     entry = F.struct(F.col("timeframe"), F.struct(*METRIC_COLUMNS))
     return (pub.groupBy("latitude", "longitude")
             .agg(F.map_from_entries(F.array_sort(F.collect_list(entry))).alias("stats")))

@@ -494,7 +494,7 @@ def incremental_stats_refresh(spark: SparkSession, base: str) -> DataFrame:
     root = scratch_path(spark, "stats-stream")
     jobs.stats_refresh(spark, table_path(base, "hourly_readings"), f"{root}/state", f"{root}/map",
                        f"{root}/checkpoint")
-    return stats.stats_from_histogram(jobs.current_histogram(spark, f"{root}/state"))
+    return jobs.current_stats(spark, f"{root}/state")
 
 
 def lookup_stream_monitor(spark: SparkSession, base: str) -> DataFrame:

@@ -93,6 +93,12 @@ def broadcast_if_small(df: DataFrame, limit: int = config.BROADCAST_ROW_LIMIT) -
     return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the running job itself wrote."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 @contextmanager
 def scratch_table(df: DataFrame, name: str):
     """Store ``df`` as a compressed table in the shared checkpoint folder while the block runs.
@@ -105,8 +111,7 @@ def scratch_table(df: DataFrame, name: str):
     try:
         yield df.sparkSession.read.schema(df.schema).parquet(path)
     finally:
-        folder = df.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
+        delete_folder(df.sparkSession, path)
 
 
 def stored_table(df: DataFrame, name: str) -> DataFrame:

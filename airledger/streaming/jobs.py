@@ -4,20 +4,29 @@ Every job keeps its progress in a checkpoint folder and writes each micro-batch
 folders named after the batch id with overwrite semantics, so a batch replayed after a
 failure replaces its own output instead of adding to it. No watermark is set: late rows
 (an old month loaded by a backfill, a delayed attempt) are always counted, and the state
-is bounded by the data's natural keys (histogram cells, requests), not by time.
+is bounded by the data's natural keys (values per place, requests), not by time.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from .. import config, schemas
 from ..operators import archive, merge, replay, stats
-from ..session import cut_lineage, ensure_utc
+from ..session import cut_lineage, delete_folder, ensure_utc
 from ..sinks.mapdoc import write_map_document
-from ..sinks.store import append_readings, read_readings
+from ..sinks.store import append_readings, names_in, read_readings
 
-HIST_SCHEMA = "latitude double, longitude double, month_start timestamp, aqi long, n long, batch long"
+PLACE = ["latitude", "longitude"]
+NO_MONTH = -2**63   # stands for the month of readings without a time
+STATS_SCHEMA = ("timeframe string, latitude double, longitude double, geohash string, p50_aqi long, p10_aqi long, "
+                "p01_aqi long, avg_aqi double, share_ge80 double, point_count long, sort_key long")
 REQUEST_STATE_SCHEMA = ("run_id long, status int, request_id long, attempts long, first_at timestamp, "
                         "last_at timestamp, batch long")
 
@@ -101,36 +110,70 @@ def ingested_rows(spark: SparkSession, log: str) -> DataFrame:
 
 # ------------------------------------------------------------------ incremental statistics
 
+def _folded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Equal rows of each batch as one with their number, so that a hot place sends few rows on."""
+    for batch in batches:
+        counted = pa.table(batch).group_by(batch.schema.names).aggregate([([], "count_all")])
+        yield from counted.rename_columns([*batch.schema.names, "n"]).combine_chunks().to_batches()
+
+
+def _add_to_place(place: tuple, arrived: Iterator[pd.DataFrame], held: GroupState) -> Iterator[pd.DataFrame]:
+    """Add new value counts to the histogram held for one place, and return all of it."""
+    months, values, counts = held.get if held.exists else ([], [], [])
+    total = Counter(dict(zip(zip(months, values), counts)))
+    for part in arrived:
+        for month, value, n in zip(part["month"].tolist(), part["aqi"].tolist(), part["n"].tolist()):
+            total[month, value] += n
+    months, values = map(list, zip(*total))
+    counts = list(total.values())
+    held.update((months, values, counts))
+    yield pd.DataFrame({"latitude": place[0], "longitude": place[1], "month": months, "aqi": values, "n": counts})
+
+
 def stats_refresh(spark: SparkSession, source: str, state: str, map_document: str, checkpoint: str,
                   files_per_trigger: int | None = None, available_now: bool = True):
     """Keep the per-place statistics current as readings arrive, without rescanning history.
 
-    The streaming state is the value histogram per place and month (bounded by distinct
-    values, not by rows). Each micro-batch emits the histogram cells it changed with their
-    new totals; these are logged per batch, the current histogram is the latest total per
-    cell, and the statistics and the published document are recomputed from it.
+    The stream holds a value histogram per place, bounded by distinct values and not by rows.
+    A micro-batch returns the histograms of the places it touched and only their statistics are
+    computed. The others are taken over from the version before, the result is stored under
+    ``state`` as the version of this batch, and the map document is published from it. A batch
+    that runs again after a failure starts from the same histograms and the same version. Each
+    run removes versions it wrote itself once two newer ones exist.
     """
     ensure_utc(spark)
-    readings = _stream(spark, source, schemas.READINGS_LOOSE, files_per_trigger)
-    hist = (stats.valid_values(readings)
-            .groupBy("latitude", "longitude", F.date_trunc("month", "datetime").alias("month_start"), "aqi")
-            .agg(F.count(F.lit(1)).alias("n")))
-
-    def per_batch(changed: DataFrame, batch_id: int) -> None:
-        changed.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{state}/batch={batch_id}")
-        st = cut_lineage(stats.stats_from_histogram(current_histogram(spark, state)))
-        write_map_document(stats.map_locations(st), stats.manifest(st, F.current_timestamp()), map_document)
+    cells = stats.valid_values(_stream(spark, source, schemas.READINGS_LOOSE, files_per_trigger)).select(
+        *[(F.col(c) + F.lit(0.0)).alias(c) for c in PLACE],   # -0.0 is the same place as 0.0
+        F.coalesce(F.unix_seconds(F.date_trunc("month", "datetime")), F.lit(NO_MONTH)).alias("month"), "aqi")
+    hist = cells.mapInArrow(_folded, "latitude double, longitude double, month long, aqi long, n long").groupBy(*PLACE).applyInPandasWithState(
+        _add_to_place, "latitude double, longitude double, month long, aqi long, n long",
+        "months array<long>, aqi array<long>, n array<long>", "update", GroupStateTimeout.NoTimeout)
+    written: list[tuple[str, str]] = []
+
+    def per_batch(touched: DataFrame, batch_id: int) -> None:
+        month = F.timestamp_seconds(F.nullif("month", F.lit(NO_MONTH)))
+        fresh = cut_lineage(stats.stats_from_histogram(touched.select(*PLACE, month.alias("month_start"), "aqi", "n")))
+        kept = current_stats(spark, state, before=batch_id).join(fresh.select(*PLACE).distinct(), PLACE, "left_anti")
+        version = f"{state}/{batch_id:010d}"
+        fresh.unionByName(kept).write.mode("overwrite").parquet(version)
+        now = spark.read.schema(STATS_SCHEMA).parquet(version)
+        document = write_map_document(stats.map_locations(now), stats.manifest(now, F.current_timestamp()), map_document)
+        written.append((version, document))
+        if len(written) > 2:
+            for folder in written.pop(0):
+                delete_folder(spark, folder)
 
     writer = (hist.writeStream.outputMode("update").foreachBatch(per_batch)
               .option("checkpointLocation", checkpoint))
     return _run(writer, available_now)
 
 
-def current_histogram(spark: SparkSession, state: str) -> DataFrame:
-    """The latest total of every histogram cell logged by ``stats_refresh``."""
-    cells = _batches(spark, state, HIST_SCHEMA)
-    key = ["latitude", "longitude", "month_start", "aqi"]
-    return cells.groupBy(*key).agg(F.max_by("n", "batch").alias("n"))
+def current_stats(spark: SparkSession, state: str, before: int | None = None) -> DataFrame:
+    """The statistics as of the last micro-batch of ``stats_refresh``, or of the last one before a batch."""
+    versions = [name for name in names_in(spark, state) if before is None or int(name) < before]
+    if not versions:
+        return spark.createDataFrame([], STATS_SCHEMA)
+    return spark.read.schema(STATS_SCHEMA).parquet(f"{state}/{versions[-1]}")
 
 
 # ------------------------------------------------------------------ lookup monitor

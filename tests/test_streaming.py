@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from airledger.operators import replay, stats
+from airledger.sources.mapdoc import read_map_rows
 from airledger.sources.tables import Tables
 from airledger.streaming import jobs
 
@@ -42,12 +43,37 @@ def test_archive_stream_matches_batch_and_restarts(spark, tmp_path):
 def test_stats_stream_equals_full_recompute(spark, tmp_path):
     t = Tables(spark, data_dir("odd"))
     land = str(tmp_path / "land")
-    # Late months arrive last: rows are landed in place order, not time order.
-    _land(t.hourly_readings, land, 4, "latitude")
+    # Places recur in later batches, with months out of order.
+    mixed = t.hourly_readings.withColumn("at", F.crc32(F.concat_ws(" ", "latitude", "datetime", "aqi")))
+    half = mixed.where("at % 2 = 0"), mixed.where("at % 2 = 1")
     root = str(tmp_path / "run")
-    jobs.stats_refresh(spark, land + "/*", root + "/state", root + "/map", root + "/ckpt", files_per_trigger=1)
-    got = stats.stats_from_histogram(jobs.current_histogram(spark, root + "/state"))
+    for tag, rows in zip("ab", half):   # the second run restarts from the first one's checkpoint
+        _land(rows, land, 2, "at", tag)
+        jobs.stats_refresh(spark, land + "/*", root + "/state", root + "/map", root + "/ckpt", files_per_trigger=1)
+    got = jobs.current_stats(spark, root + "/state")
     assert rows_of(got, stats.STAT_COLUMNS) == rows_of(stats.location_stats(t.hourly_readings), stats.STAT_COLUMNS)
+    cols = ["timeframe", "latitude", "longitude", "point_count"]
+    named = got.where("timeframe is not null")
+    assert rows_of(read_map_rows(spark, root + "/map").where("timeframe is not null"), cols) == rows_of(named, cols)
+
+
+def test_stats_stream_touches_only_places_of_the_batch(spark, tmp_path):
+    land, root = str(tmp_path / "land"), str(tmp_path / "run")
+    schema = "latitude double, longitude double, datetime timestamp, aqi long, aqi_code string, category string"
+    first = spark.sql("select 1D latitude, 2D longitude, timestamp'2025-03-01' datetime, 70L aqi, 'c' aqi_code, 'x' category "
+                      "union all select 3D, 4D, timestamp'2025-03-01', 50L, 'c', 'x'")
+    first.coalesce(1).write.parquet(land + "/a")
+    run = lambda: jobs.stats_refresh(spark, land + "/*", root + "/state", root + "/map", root + "/ckpt", files_per_trigger=1)
+    run()
+    # A mark on the stored version of the untouched place must survive the next batch.
+    version = os.path.join(root, "state", sorted(os.listdir(root + "/state"))[-1])
+    marked = spark.createDataFrame(jobs.current_stats(spark, root + "/state").withColumn(
+        "geohash", F.when(F.col("latitude") == 3, "mark").otherwise(F.col("geohash"))).collect(), jobs.STATS_SCHEMA)
+    marked.write.mode("overwrite").parquet(version)
+    spark.createDataFrame([(1.0, 2.0, None, 90, "c", "x")], schema).coalesce(1).write.parquet(land + "/b")
+    run()
+    got = {r.latitude: (r.geohash, r.point_count) for r in jobs.current_stats(spark, root + "/state").where("timeframe = 'All Time'").collect()}
+    assert got[3.0] == ("mark", 1) and got[1.0][1] == 2
 
 
 def test_lookup_monitor_equals_batch(spark, tmp_path):

@@ -45,6 +45,14 @@ ALL_TIME = "All Time"
 # Share of places shown on the map by default, in percent.
 DEFAULT_TOP_PERCENT = 25
 
+# Zoom levels of the map's tiles, from its first view to its view of a pin, and the places a tile
+# lists below the last of them.
+TILE_ZOOMS = (8, 12)
+PLACES_PER_TILE = 100
+
+# Places at most this far apart belong to one area.
+AREA_LINK_KM = 1.0
+
 # HTTP statuses of a lookup that are retried.
 RETRYABLE_STATUSES = (429, 503, 504)
 

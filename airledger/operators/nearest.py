@@ -21,7 +21,8 @@ LEVELS, BITS = 5, 3          # the smallest cells are about 400 m wide
 TIE_KM = 1e-6                # places this much farther than the nearest count as equally near
 
 
-def _vector(lat: str, lon: str) -> list[Column]:
+def unit_vector(lat: str, lon: str) -> list[Column]:
+    """Columns ``x, y, z`` of the point on a sphere of radius 1."""
     phi, theta = F.radians(lat), F.radians(lon)
     return [(F.cos(phi) * F.cos(theta)).alias("x"), (F.cos(phi) * F.sin(theta)).alias("y"), F.sin(phi).alias("z")]
 
@@ -40,7 +41,7 @@ def _to_centre(level: int) -> Column:
     return F.sqrt(reduce(Column.__add__, [F.pow(F.col(c) - ((p + 0.5) * (2.0 / side) - 1.0), 2) for c, p in zip("xyz", part)]))
 
 
-def _distance_km(a: str, b: str) -> Column:
+def great_circle_km(a: str, b: str) -> Column:
     """Great-circle distance of two unit vectors, precise for near and for opposite points."""
     x, y, z = ([F.col(side)[c] for side in (a, b)] for c in "xyz")
     cross = [y[0] * z[1] - z[0] * y[1], z[0] * x[1] - x[0] * z[1], x[0] * y[1] - y[0] * x[1]]
@@ -58,8 +59,8 @@ def nearest_places(points: DataFrame, places: DataFrame) -> DataFrame:
     point = ["latitude", "longitude"]
     places = cut_lineage(places.select(F.col("latitude").alias("place_latitude"), F.col("longitude").alias("place_longitude"))
                          .where(F.col("place_latitude").between(-90, 90) & F.col("place_longitude").between(-180, 180)).distinct()
-                         .select("*", *_vector("place_latitude", "place_longitude")))
-    found = points.select(*point).distinct().select(*point, *_vector(*point), F.lit(0).cast("long").alias("cell"))
+                         .select("*", *unit_vector("place_latitude", "place_longitude")))
+    found = points.select(*point).distinct().select(*point, *unit_vector(*point), F.lit(0).cast("long").alias("cell"))
     each = Window.partitionBy(*point)
     for level in range(1, LEVELS + 1):
         cells = places.select(_cell(level - 1).alias("cell"), _cell(level).alias("inner")).distinct()
@@ -69,7 +70,7 @@ def nearest_places(points: DataFrame, places: DataFrame) -> DataFrame:
                  .where(F.col("far") - reach <= F.col("sure")).drop("far", "sure"))
     met = found.select(*point, "cell", F.struct("x", "y", "z").alias("here")).join(
         places.select("place_latitude", "place_longitude", F.struct("x", "y", "z").alias("there"), _cell(LEVELS).alias("cell")), "cell")
-    near = met.select(*point, "place_latitude", "place_longitude", _distance_km("here", "there").alias("distance_km"))
+    near = met.select(*point, "place_latitude", "place_longitude", great_circle_km("here", "there").alias("distance_km"))
     near = near.withColumn("least", F.min("distance_km").over(each)).where(F.col("distance_km") <= F.col("least") + TIE_KM)
     best = F.min(F.struct("place_latitude", "place_longitude", "distance_km"))
     return near.groupBy(*point).agg(best.alias("best")).select(*point, "best.*")

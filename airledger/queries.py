@@ -112,6 +112,22 @@ def map_single_document(spark: SparkSession, base: str) -> DataFrame:
     return single_document(stats.map_locations(st), stats.manifest(st, F.current_timestamp()))
 
 
+def map_tiles(spark: SparkSession, base: str, per_tile: int = config.PLACES_PER_TILE) -> DataFrame:
+    """Publish the map as tiles to a fresh folder and return the places that every tile lists."""
+    from .operators import tiles
+    from .sinks.mapdoc import write_map_tiles
+    st = cut_lineage(location_stats(spark, base))
+    listed = cut_lineage(tiles.map_tiles(stats.published_metrics(st), per_tile))
+    write_map_tiles(listed, stats.manifest(st, F.current_timestamp()), scratch_path(spark, "map-tiles"))
+    return listed.select("timeframe", "zoom", "x", "y", "place_no", "latitude", "longitude", "sort_key", "tile_places")
+
+
+def clean_air_areas(spark: SparkSession, base: str, link_km: float = config.AREA_LINK_KM) -> DataFrame:
+    """The cleanest quarter of places, joined into areas of neighbouring places."""
+    from .operators import areas
+    return areas.clean_air_areas(top_percent_locations(spark, base, pct=config.DEFAULT_TOP_PERCENT), link_km)
+
+
 # ------------------------------------------------------------------ the raw archive
 
 def archive_listing(spark: SparkSession, base: str) -> DataFrame:

@@ -60,6 +60,10 @@ METRICS = _struct(("p50_aqi", LongType()), ("p10_aqi", LongType()), ("p01_aqi",
 MAP_LOCATION = _struct(("latitude", DoubleType()), ("longitude", DoubleType()),
                        ("stats", MapType(StringType(), METRICS)))
 
+MAP_TILE = _struct(("timeframe", StringType()), ("zoom", IntegerType()), ("x", IntegerType()), ("y", IntegerType()),
+                   ("place_no", IntegerType()), ("latitude", DoubleType()), ("longitude", DoubleType()),
+                   *[(f.name, f.dataType) for f in METRICS], ("tile_places", LongType()))
+
 MANIFEST = _struct(("version", StringType()), ("generated_at", TimestampType()),
                    ("timeframes", ArrayType(StringType())), ("location_count", LongType()))
 

@@ -27,8 +27,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ..operators.components import components
 from ..session import cut_lineage, stored_table
-from .links import components, smallest_reached
+from .links import smallest_reached
 from .words import Words, cut, lists, mix, over_texts, signed, span_hashes
 
 SHINGLE = 5

@@ -24,8 +24,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ..operators.components import components
 from ..session import cut_lineage
-from .links import components, smallest_reached
+from .links import smallest_reached
 
 COSINE = 0.95
 NEAREST, SHARED = 6, 2

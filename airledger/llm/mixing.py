@@ -27,6 +27,7 @@ from .words import cut, over_texts
 
 BLOCK = 128
 SHARD = 1 << 16      # slots of an output shard: about 8 million words
+SHARDS_A_TASK = 4
 MOST_REPEATS = 3
 WEIGHTS = (5.0, 2.0, 1.0)
 _u = np.uint64
@@ -68,26 +69,32 @@ def permuted(place: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray
     return x.astype(np.int64)
 
 
-def _draws(owed: np.ndarray, seed: int) -> list[tuple[int, int, int, int]]:
-    """``(shard, source, first, count)``: which draws of a source fill slots of a shard."""
-    out, done, shard = [], np.zeros_like(owed), 0
-    while (left := owed - done).sum() > 0:
-        slots = min(SHARD, int(left.sum()))
-        count = np.minimum(np.random.default_rng((seed, shard)).multinomial(slots, left / left.sum()), left)
-        while (short := slots - int(count.sum())) > 0:   # a source had less left than it drew
-            count += np.minimum(left - count, -(-(left - count) * short // int((left - count).sum())))
-            over = int(count.sum()) - slots
-            count[np.argmax(count)] -= max(0, over)
-        out += [(shard, s, int(done[s]), int(n)) for s, n in enumerate(count) if n]
-        done, shard = done + count, shard + 1
-    return out
+def draws(owed: np.ndarray, shard: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each source, how many of its ``owed`` draws go to earlier shards and how many to this one.
+
+    The shards are halved until one is left. Each time a multinomial draw splits what is owed between
+    the halves, so any shard can be drawn alone and all of them together use up every source.
+    """
+    low, high = 0, -(-int(owed.sum()) // SHARD)
+    before = np.zeros_like(owed)
+    while high - low > 1:
+        middle = (low + high) // 2
+        slots = (middle - low) * SHARD
+        left = np.minimum(np.random.default_rng((seed, low, high)).multinomial(slots, owed / owed.sum()), owed)
+        for s in np.argsort(left - owed, kind="stable"):   # where a source had less than it drew, the fullest fill in
+            left[s] += min(slots - int(left.sum()), int(owed[s] - left[s]))
+        if shard < middle:
+            owed, high = left, middle
+        else:
+            before, owed, low = before + left, owed - left, middle
+    return before, owed
 
 
 class Mix:
     """A planned mix of ``docs (doc_id, text, source)``.
 
     ``documents`` has one row per document with its place in its source, ``sources`` the sizes
-    and targets, ``slots`` the drawn blocks ``(shard, slot, source_no, block)``.
+    and targets, ``slots`` the drawn blocks ``(shard, source_no, draw, block)``.
     """
 
     def __init__(self, docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int = 11):
@@ -100,7 +107,8 @@ class Mix:
             return pa.record_batch({"doc_id": batch.column("doc_id"), "source": batch.column("source"),
                                     "hash": batch.column("hash"), "size": pa.array(np.diff(first), pa.int64())})
 
-        sized = over_texts(docs, count, "doc_id long, source string, hash long, size long", ("doc_id", "text", "source", "hash"))
+        sized = cut_lineage(over_texts(docs, count, "doc_id long, source string, hash long, size long",
+                                       ("doc_id", "text", "source", "hash")))   # dealing rows by range reads them twice
         # Runs of documents in source and id order; a large source spreads over many runs.
         sized = cut_lineage(sized.repartitionByRange("source", "doc_id", "size", "hash").select(
             "*", F.spark_partition_id().alias("run"), F.monotonically_increasing_id().alias("row")))
@@ -125,19 +133,18 @@ class Mix:
             (F.col("run") == F.col("r")) & F.col("source").eqNullSafe(F.col("s"))).select(
             "row", "doc_id", "source", "hash", "source_no", "size", "source_size", "target",
             (F.col("before") + F.col("inside")).alias("offset"))
-        plan = [(*d, int(blocks[d[1]])) for d in _draws(owed, seed)]
-        plan = spark.createDataFrame(plan, "shard long, source_no int, first long, count long, blocks long")
-
-        def place(batches):
-            for x in batches:
-                n = x["first"].to_numpy() + x["nth"].to_numpy()
-                size, source = x["blocks"].to_numpy(), x["source_no"].to_numpy()
-                yield pd.DataFrame({"shard": x["shard"], "source_no": source, "draw": n,
-                                    "block": permuted(n % size, size, source + seed)})
-
-        self.slots = plan.repartition("shard", "source_no").select(
-            "shard", "source_no", "first", "blocks", F.explode(F.sequence(F.lit(0), F.col("count") - 1)).alias("nth")
-        ).mapInPandas(place, "shard long, source_no int, draw long, block long")
+
+        def fill(batches):
+            for shard in (int(n) for batch in batches for n in batch["id"]):
+                before, drawn = draws(owed, shard, seed)
+                source = np.repeat(np.arange(len(owed)), drawn)
+                n = np.concatenate([np.arange(a, a + k) for a, k in zip(before, drawn)])
+                yield pd.DataFrame({"shard": shard, "source_no": source, "draw": n,
+                                    "block": permuted(n % blocks[source], blocks[source], source + seed)})
+
+        shards = -(-int(owed.sum()) // SHARD)
+        self.slots = spark.range(0, shards, 1, max(1, -(-shards // SHARDS_A_TASK))).mapInPandas(
+            fill, "shard long, source_no int, draw long, block long")
 
     def pieces(self) -> DataFrame:
         """The part of each document in each block: ``(row, source_no, block, start, words)``."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from .. import config
 from ..functions.coerce import coordinate_check
@@ -26,13 +26,22 @@ def duplicate_grid_points(grid: DataFrame) -> DataFrame:
 
 
 def duplicate_reading_keys(readings: DataFrame) -> DataFrame:
-    """Keys stored more than once, with copies, distinct rows and value disagreement."""
-    return (readings.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.count_distinct(F.struct("aqi", "aqi_code", "category")).alias("distinct_rows"),
-        F.count_distinct("aqi").alias("distinct_aqi"),
-        F.bool_or(F.col("aqi").isNull()).alias("has_null_aqi"))
-        .where(F.col("copies") >= 2))
+    """Keys stored more than once, with copies, distinct rows and value disagreement.
+
+    The copies of a key are sorted by value and numbered, equal ones alike, so the last number is
+    that of distinct rows. Every reading moves once for all counts.
+    """
+    key = Window.partitionBy(*KEY)
+    by_row = key.orderBy("aqi", "aqi_code", "category")
+    whole = by_row.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbered = readings.select(
+        *KEY, F.col("aqi").isNull().alias("no_aqi"), F.count(F.lit(1)).over(whole).alias("copies"),
+        F.dense_rank().over(by_row).cast("long").alias("row_no"),
+        F.dense_rank().over(key.orderBy("aqi")).cast("long").alias("aqi_no"))
+    return (numbered.where(F.col("copies") >= 2).groupBy(*KEY).agg(
+        F.max("copies").alias("copies"), F.max("row_no").alias("distinct_rows"),
+        (F.max("aqi_no") - F.max(F.col("no_aqi").cast("long"))).alias("distinct_aqi"),   # null is not a value
+        F.bool_or("no_aqi").alias("has_null_aqi")))
 
 
 def place_counts(readings: DataFrame) -> DataFrame:

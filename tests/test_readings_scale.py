@@ -27,3 +27,13 @@ def test_repeated_keys_are_counted_without_copying_rows(spark):
     got = {(r.latitude, r.copies, r.distinct_rows, r.distinct_aqi, r.has_null_aqi) for r in found.collect()}
     assert got == {(39.1, 4, 3, 1, True), (0.0, 2, 1, 0, True), (39.2, 2, 2, 2, False)}
     assert "Expand" not in found._jdf.queryExecution().toString()
+
+
+def test_partitions_are_written_side_by_side(spark, tmp_path, monkeypatch):
+    key, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    before = spark.conf.get(key)
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **k: (seen.append(int(spark.conf.get(key))), write(self, *a, **k))[1])
+    rows = readings(spark, [(39.0, 700 * h, h, "uAQI") for h in range(130)]).coalesce(1)   # more months than open files
+    assert append_readings(rows, str(tmp_path / "r")) == 130
+    assert seen[0] > 1 and spark.conf.get(key) == before
+    assert sorted(map(tuple, read_readings(spark, str(tmp_path / "r")).collect())) == sorted(map(tuple, rows.collect()))

@@ -22,8 +22,8 @@ def paired_values(raw: DataFrame, from_code: str = FALLBACK_CODE, to_code: str =
     def pair(hour: Column) -> list[Column]:
         return [value(hour["indexes"], from_code).alias("from_value"), value(hour["indexes"], to_code).alias("to_value")]
 
-    hours = archive.loadable_objects(raw, more=pair).select(F.explode("entries").alias("hour"))
-    return (hours.where(F.col("hour.datetime").isNotNull() & F.col("hour.from_value").isNotNull() & F.col("hour.to_value").isNotNull())
+    both = F.filter("entries", lambda e: e["datetime"].isNotNull() & e["from_value"].isNotNull() & e["to_value"].isNotNull())
+    return (archive.loadable_objects(raw, more=pair).select(F.explode(both).alias("hour"))
             .groupBy("hour.from_value", "hour.to_value").agg(F.count("*").alias("n")))
 
 

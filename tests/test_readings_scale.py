@@ -37,3 +37,9 @@ def test_partitions_are_written_side_by_side(spark, tmp_path, monkeypatch):
     assert append_readings(rows, str(tmp_path / "r")) == 130
     assert seen[0] > 1 and spark.conf.get(key) == before
     assert sorted(map(tuple, read_readings(spark, str(tmp_path / "r")).collect())) == sorted(map(tuple, rows.collect()))
+
+
+def test_pairs_are_parsed_once(spark):
+    raw = spark.createDataFrame([(1, "raw_responses/p/39.1_-76.5.json", HOUR, "{}")], "generation long, object_name string, fetched_at timestamp, payload string")
+    plan = repair.paired_values(raw)._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"Filter .*parse_json", plan)

@@ -39,6 +39,17 @@ def test_partitions_are_written_side_by_side(spark, tmp_path, monkeypatch):
     assert sorted(map(tuple, read_readings(spark, str(tmp_path / "r")).collect())) == sorted(map(tuple, rows.collect()))
 
 
+def test_rounding_compiles_to_short_methods(spark, capsys):
+    rng = random.Random(5)
+    values = [0.0, -0.0, 1e12, -39.1, *(rng.uniform(-180, 180) for _ in range(500)),
+              *((rng.randrange(-18000000, 18000000) * 10 + 5) / 1e6 for _ in range(2000)), *(k / 64 for k in range(-640, 640))]
+    rounded = spark.createDataFrame([(v,) for v in values], "v double").select("v", round_binary("v").alias("r"))
+    assert [r for r in rounded.collect() if r.r != round(r.v, 5)] == []
+    spark.range(10).selectExpr("id / 7 as a", "id / 9 as b").select(round_binary("a"), round_binary("b")).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000   # the JVM never optimises longer ones
+
+
 def test_pairs_are_parsed_once(spark):
     raw = spark.createDataFrame([(1, "raw_responses/p/39.1_-76.5.json", HOUR, "{}")], "generation long, object_name string, fetched_at timestamp, payload string")
     plan = repair.paired_values(raw)._jdf.queryExecution().optimizedPlan().toString()

@@ -112,22 +112,34 @@ def maximal_repeats(segments: list[bytes]) -> Iterator[tuple[int, list[tuple[int
 
 
 def _sorted_segments(group: pd.DataFrame) -> pd.DataFrame:
-    """Occurrences ``(doc_id, version, start, size)`` of the repeats among segments of equal anchor."""
+    """The parts ``(doc_id, version, start, size)`` that repeats cover in segments of equal anchor.
+
+    Repeats nest and overlap, so the occurrences in one segment are joined before they leave the task.
+    """
     rows, starts, sizes = [], [], []
     for _, same in group.groupby("anchor").indices.items():
         for length, found in maximal_repeats([group["text"].iat[i] for i in same]):
             rows += [same[i] for i, _ in found]
             starts += [at for _, at in found]
             sizes += [length] * len(found)
-    found = group.iloc[rows]
+    rows, starts, sizes = (np.array(x, np.int64) for x in (rows, starts, sizes))
+    # Segments are laid end to end, each with a gap after it.
+    base = np.cumsum(group["size"].to_numpy(np.int64) + 1) - group["size"].to_numpy(np.int64)
+    order = np.argsort(base[rows] + starts)
+    rows, starts, ends = rows[order], starts[order], (starts + sizes)[order]
+    reach = np.maximum.accumulate(base[rows] + ends)
+    first = np.flatnonzero(np.append(True, base[rows[1:]] + starts[1:] > reach[:-1])[:len(rows)])
+    last = np.append(first[1:], len(rows))[:len(first)] - 1
+    found = group.iloc[rows[first]]
     return pd.DataFrame({"doc_id": found["doc_id"].to_numpy(), "version": found["version"].to_numpy(),
-                         "start": found["start"].to_numpy() + np.array(starts, np.int32), "size": np.array(sizes, np.int32)})
+                         "start": (found["start"].to_numpy() + starts[first]).astype(np.int32),
+                         "size": (reach[last] - base[rows[first]] - starts[first]).astype(np.int32)})
 
 
 def repeat_occurrences(docs: DataFrame) -> DataFrame:
-    """``(doc_id, version, start, size)``: where maximal repeats lie in the texts ``(doc_id, version, text)``.
+    """``(doc_id, version, start, size)``: what maximal repeats cover in the texts ``(doc_id, version, text)``.
 
-    ``text`` is binary; every byte that a repeated ``LENGTH``-byte string covers lies in some occurrence.
+    ``text`` is binary; every byte that a repeated ``LENGTH``-byte string covers lies in some row.
     """
     place = F.struct(*_PLACE, "start", "size")
     row = ["anchor", "content", *_PLACE, "start", "size"]

@@ -9,6 +9,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from airledger.llm import byte_repeats, divergence, hard_negatives
@@ -140,3 +141,13 @@ def test_maximal_repeats_have_all_occurrences():
     segments = [b"1" + core + b"2", b"3" + core + more + b"4", b"5" + core + more + b"6", b"7" + core[1:] + b"8"]
     found = {length: sorted(where) for length, where in byte_repeats.maximal_repeats(segments)}
     assert found == {250: [(1, 1), (2, 1)], 220: [(0, 1), (1, 1), (2, 1)], 219: [(0, 2), (1, 2), (2, 2), (3, 1)]}
+
+
+def test_repeats_in_a_segment_leave_as_joined_parts():
+    rng = random.Random(4)
+    core, more, gap = (bytes(rng.choices(range(97, 123), k=n)) for n in (220, 30, 90))
+    texts = [b"1" + core + b"2", b"3" + core + more + b"4" + gap + core, b"5" + core + more + b"6"]
+    group = pd.DataFrame({"anchor": 1, "doc_id": [7, 8, 9], "version": 0, "start": [10, 20, 30], "size": [len(t) for t in texts], "text": texts})
+    found = byte_repeats._sorted_segments(group).sort_values(["doc_id", "start"])
+    assert found[["doc_id", "start", "size"]].values.tolist() == [[7, 11, 220], [8, 21, 250], [8, 21 + 250 + 1 + 90, 220], [9, 31, 250]]
+    assert len(byte_repeats._sorted_segments(group.head(1))) == 0

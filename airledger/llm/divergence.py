@@ -17,9 +17,8 @@ terms has the smoothed shares of zero counts; a language without kept terms has
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
-from operator import itemgetter
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
@@ -33,11 +32,23 @@ SMOOTHING = 5
 # Distinct (group, term) pairs that a task adds up before it hands them to Spark.
 HELD_TERMS = 300_000
 
-_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
-_TERM = re.compile(rb"[a-z\x80-\xff]+")   # after lower-casing
+PIECE = 1 << 20   # bytes of a text that are cut into terms at once
+
+# A-Z lower-cased, and a space for every byte that belongs to no term.
+_TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 _COUNTS = "lang string, source string, term string, n long, documents long"
 
 
+def _terms(text: bytes) -> Iterator[list[bytes]]:
+    """The terms of a text, piece by piece."""
+    text, start = text.translate(_TERM_BYTES), 0
+    while start < len(text):
+        end = text.find(b" ", start + PIECE)
+        end = len(text) if end < 0 else end
+        yield text[start:end].split()
+        start = end
+
+
 def _term_counts(batches):
     """Occurrences and documents of every term, added up per task; term '' counts the documents."""
     def flush():
@@ -51,11 +62,12 @@ def _term_counts(batches):
     counts, documents = defaultdict(Counter), defaultdict(Counter)
     for batch in batches:
         for lang, source, text in zip(*(batch.column(c) for c in ("lang", "source", "text"))):
-            terms = Counter(map(itemgetter(0), _TERM.finditer(text.as_py().translate(_LOWER))))
-            terms[b""] = 0
-            group = lang.as_py(), source.as_py()
-            counts[group].update(terms)
-            documents[group].update(terms.keys())
+            group, different = (lang.as_py(), source.as_py()), {b""}
+            for terms in _terms(text.as_py()):
+                counts[group].update(terms)
+                different.update(terms)
+            counts[group][b""] = 0
+            documents[group].update(different)
         if sum(map(len, counts.values())) > HELD_TERMS:
             yield flush()
     yield flush()

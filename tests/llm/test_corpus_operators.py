@@ -151,3 +151,10 @@ def test_repeats_in_a_segment_leave_as_joined_parts():
     found = byte_repeats._sorted_segments(group).sort_values(["doc_id", "start"])
     assert found[["doc_id", "start", "size"]].values.tolist() == [[7, 11, 220], [8, 21, 250], [8, 21 + 250 + 1 + 90, 220], [9, 31, 250]]
     assert len(byte_repeats._sorted_segments(group.head(1))) == 0
+
+
+def test_terms_are_cut_alike_in_pieces(monkeypatch):
+    text = "Ein Wört, zwei WÖRTER; x1y  déjà-vu\n".encode() * 9
+    monkeypatch.setattr(divergence, "PIECE", 7)
+    terms = [t for piece in divergence._terms(text) for t in piece]
+    assert terms == re.findall(rb"[a-z\x80-\xff]+", text.replace(b"W", b"w").replace(b"E", b"e").replace(b"R", b"r").replace(b"T", b"t"))
